@@ -1,0 +1,34 @@
+"""Each layer job against its reference SQL, run by DuckDB on the same tables.
+
+The comparison is on the multiset of rows; top-k jobs use a total order, so
+their rows are fixed too. The odd tables carry NULLs, repeated rows and
+repeated keys.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tidemark.plans import layers
+from tidemark.plans.reference_sql import reference_sql, reference_sql_names
+
+from conftest import data_root, duckdb_rows, spark_rows
+
+LAYER_JOBS = [name for name in reference_sql_names() if hasattr(layers, name)]
+
+
+def test_every_layer_sql_has_a_job():
+    assert len(LAYER_JOBS) == len(reference_sql_names())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", LAYER_JOBS)
+def test_layer_job_matches_reference_sql(spark, name, folder):
+    tables = os.path.join(data_root(), folder)
+    if not os.path.exists(os.path.join(tables, "raw_shop_events.parquet")):
+        pytest.skip(f"no raw table in {folder}")
+    got = spark_rows(getattr(layers, name)(spark, tables))
+    want = duckdb_rows(reference_sql(name), tables)
+    assert got == want
