@@ -29,6 +29,15 @@ def version_order(columns=RAW_COLUMNS, key: str = "event_id") -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in lead + rest]
 
 
+def version_struct(columns=RAW_COLUMNS, key: str = "event_id") -> Column:
+    """The row as a struct whose ordering is :func:`version_order`: the
+    greatest struct is the winning version (struct comparison puts NULL
+    fields lowest, so NULLs lose, as in the window order)."""
+    lead = ["ingested_at", "event_time", "raw_payload"]
+    rest = [c for c in columns if c not in lead and c != key]
+    return F.struct(*[F.col(c) for c in lead + rest])
+
+
 def latest_per_key(df: DataFrame, key: str = "event_id") -> DataFrame:
     """Keep the winning row of each key under :func:`version_order`."""
     window = Window.partitionBy(key).orderBy(*version_order(df.columns, key))

@@ -7,6 +7,8 @@ Catalyst plans the whole chain from the Parquet scan up.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tidemark.operators import browse, evolution, metrics, quality
 from tidemark.operators.dedup import tied_versions as tied_versions_of
 from tidemark.operators.dedup import to_silver
 from tidemark.operators.normalize import to_bronze
+from tidemark.plans.incremental import restated_minutes as restated_after_cutoff
 from tidemark.session import use_utc
 from tidemark.sources.tables import read_raw
 
@@ -169,3 +172,10 @@ def evolved_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evolved_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return evolution.payload_key_inventory(read_raw(spark, tables_dir))
+
+
+def restated_minutes(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Revenue minutes changed by the rows landed at or after ``cutoff``
+    (default 2026-05-04 12:00:00)."""
+    use_utc(spark)
+    return restated_after_cutoff(read_raw(spark, tables_dir), cutoff or datetime(2026, 5, 4, 12, 0, 0))
