@@ -181,10 +181,13 @@ class IncrementalLayers:
 
     def apply_batch(self, batch_raw: DataFrame, epoch: int) -> DataFrame:
         """Merge a batch of raw rows; returns the stored signed changes."""
-        batch_silver = to_silver(to_bronze(batch_raw)).withColumn("id_bucket", id_bucket(self.buckets))
-        changes = self._changes(batch_silver, epoch)
-        self._merge_silver(batch_silver)
-        self._apply_counts(changes, epoch)
+        batch_silver = to_silver(to_bronze(batch_raw)).withColumn("id_bucket", id_bucket(self.buckets)).persist()
+        try:
+            changes = self._changes(batch_silver, epoch)
+            self._merge_silver(batch_silver)
+            self._apply_counts(changes, epoch)
+        finally:
+            batch_silver.unpersist()
         return changes
 
     def _merge_silver(self, batch_silver: DataFrame) -> None:
