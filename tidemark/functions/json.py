@@ -8,7 +8,7 @@ separates JSON null from a missing key. Both run inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,28 +43,39 @@ def field_texts(text: str | Column, names) -> Column:
     return F.from_json(as_column(text), string_fields_schema(names))
 
 
-def json_type(variant: Column, field: str) -> Column:
-    """JSON type of a top-level field of a parsed object.
+def with_variant_kinds(frame: DataFrame, variant: str, fields, prefix: str = "_k_") -> DataFrame:
+    """Add one column per field holding ``schema_of_variant`` of that
+    top-level field (NULL for a missing key, 'VOID' for JSON null).
 
-    Returns 'missing' for an absent key, 'null' for JSON null, else one of
-    'string', 'integer', 'number', 'boolean', 'object', 'array'. Integers
-    are numbers written without a fraction or exponent; ``text`` decides that
-    because a VARIANT drops trailing zeros.
+    Each field's type is computed once here, in its own projection, so the
+    checks that read it are cheap column references.
     """
-    value = F.variant_get(variant, f"$.{field}", "variant")
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit("missing"))
-        .when(kind == "VOID", F.lit("null"))
-        .when(kind == "STRING", F.lit("string"))
-        .when(kind == "BOOLEAN", F.lit("boolean"))
-        .when(kind.startswith("OBJECT"), F.lit("object"))
-        .when(kind.startswith("ARRAY"), F.lit("array"))
-        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-        .otherwise(F.lit("number"))
+    return frame.withColumns(
+        {
+            f"{prefix}{name}": F.schema_of_variant(F.variant_get(F.col(variant), f"$.{name}", "variant"))
+            for name in fields
+        }
     )
 
 
-def refine_integer(kind: Column, text: Column) -> Column:
-    """Treat a 'number' written as bare digits as an 'integer'."""
-    return F.when((kind == "number") & text.rlike(r"^-?[0-9]+$"), F.lit("integer")).otherwise(kind)
+def kind_of(schema: Column, text: Column | None = None) -> Column:
+    """Map a ``schema_of_variant`` string to a JSON kind: 'missing', 'null',
+    'string', 'integer', 'number', 'boolean', 'object' or 'array'.
+
+    A VARIANT drops trailing zeros, so when ``text`` (the field as written)
+    is given, only numbers written as bare digits count as integers.
+    """
+    integer_type = schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    if text is not None:
+        numeric = integer_type | schema.startswith("DECIMAL") | schema.isin("FLOAT", "DOUBLE")
+        integer_type = numeric & text.rlike(r"^-?[0-9]+$")
+    return (
+        F.when(schema.isNull(), F.lit("missing"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(integer_type, F.lit("integer"))
+        .otherwise(F.lit("number"))
+    )

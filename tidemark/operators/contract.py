@@ -13,10 +13,12 @@ rows can be split into publishable and quarantined ones. Codes:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import field_texts, is_json_object, json_type, parse_variant, refine_integer
+from tidemark.functions.json import field_texts, is_json_object, kind_of, parse_variant, with_variant_kinds
 from tidemark.schemas import EVENT_TYPES, STATUSES, TEXT_LIMITS
 
 # Contract fields and their JSON types: required ones must be present and
@@ -64,8 +66,15 @@ PUBLISH_REQUIRED = (
 
 
 def _codes(candidates: list[Column]) -> Column:
-    """Sorted distinct non-null codes."""
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*candidates))))
+    """Sorted distinct non-null codes (``array_except`` against a NULL drops
+    NULLs and repeats without a lambda, so it stays in generated code)."""
+    return F.array_sort(F.array_except(F.array(*candidates), F.array(F.lit(None).cast("string"))))
+
+
+def _flagged(candidates: list[Column]) -> Column:
+    """True when any code applies: a cheap test to filter on, so the code
+    array is built only for rows that are kept."""
+    return F.coalesce(reduce(lambda a, b: a | b, [c.isNotNull() for c in candidates]), F.lit(False))
 
 
 def _type_matches(kind: Column, expected: str) -> Column:
@@ -80,11 +89,17 @@ def message_violations(messages: DataFrame) -> DataFrame:
     staged = messages.withColumn("_v", parse_variant("msg_value"))
     staged = staged.withColumn("_obj", is_json_object("msg_value", F.col("_v")))
     staged = staged.withColumn("_t", field_texts("msg_value", names))
+    staged = with_variant_kinds(staged, "_v", names)
+    contract = {**REQUIRED_CONTRACT, **OPTIONAL_CONTRACT}
+    staged = staged.withColumns(
+        {
+            f"_kind_{name}": kind_of(F.col(f"_k_{name}"), F.col(f"_t.{name}") if expected == "integer" else None)
+            for name, expected in contract.items()
+        }
+    )
     candidates: list[Column] = []
-    for name, expected in {**REQUIRED_CONTRACT, **OPTIONAL_CONTRACT}.items():
-        kind = json_type(F.col("_v"), name)
-        if expected == "integer":
-            kind = refine_integer(kind, F.col(f"_t.{name}"))
+    for name, expected in contract.items():
+        kind = F.col(f"_kind_{name}")
         absent = kind.isin("missing", "null")
         if name in REQUIRED_CONTRACT:
             candidates.append(F.when(absent, F.lit(f"missing:{name}")))
@@ -94,12 +109,22 @@ def message_violations(messages: DataFrame) -> DataFrame:
                 F.when((kind == "string") & ~F.col(f"_t.{name}").isin(*ENUMS[name]), F.lit(f"enum:{name}"))
             )
     violations = F.when(~F.col("_obj"), F.array(F.lit("malformed"))).otherwise(_codes(candidates))
-    return staged.select("topic_partition", "msg_offset", "msg_key", violations.alias("violations"))
+    flagged = ~F.col("_obj") | _flagged(candidates)
+    checked = staged.select(
+        "topic_partition", "msg_offset", "msg_key", violations.alias("violations"), flagged.alias("_flagged")
+    )
+    # Counting checked and failing messages also keeps a later filter on
+    # _flagged above this step, so the checks run once per message.
+    return checked.observe(
+        "contract_checks",
+        F.count(F.lit(1)).alias("checked"),
+        F.count_if(F.col("_flagged")).alias("failing"),
+    )
 
 
 def contract_violations(messages: DataFrame) -> DataFrame:
     """Messages with at least one violation."""
-    return message_violations(messages).where(F.size("violations") > 0)
+    return message_violations(messages).where(F.col("_flagged")).drop("_flagged")
 
 
 def violation_summary(violations: DataFrame) -> DataFrame:
@@ -120,8 +145,7 @@ def violation_summary(violations: DataFrame) -> DataFrame:
     )
 
 
-def outgoing_violations(outgoing: DataFrame) -> Column:
-    """Violation codes of an outgoing row, as a column."""
+def _outgoing_candidates(outgoing: DataFrame) -> list[Column]:
     candidates = [F.when(F.col(n).isNull(), F.lit(f"missing:{n}")) for n in PUBLISH_REQUIRED]
     candidates.append(
         F.when(
@@ -132,16 +156,17 @@ def outgoing_violations(outgoing: DataFrame) -> Column:
     for name, limit in TEXT_LIMITS.items():
         if name in outgoing.columns:
             candidates.append(F.when(F.length(name) > limit, F.lit(f"length:{name}")))
-    return _codes(candidates)
+    return candidates
 
 
-def with_outgoing_violations(outgoing: DataFrame) -> DataFrame:
-    return outgoing.withColumn("violations", outgoing_violations(outgoing))
+def publishable_condition(outgoing: DataFrame) -> Column:
+    """True for an outgoing row that breaks no publishing rule."""
+    return ~_flagged(_outgoing_candidates(outgoing))
 
 
 def publish_rejects(outgoing: DataFrame) -> DataFrame:
     """Outgoing rows that may not be published, with the rules they break."""
-    checked = with_outgoing_violations(outgoing)
-    return checked.where(F.size("violations") > 0).select(
-        "event_id", "session_id", "event_type", "violations"
+    candidates = _outgoing_candidates(outgoing)
+    return outgoing.where(_flagged(candidates)).select(
+        "event_id", "session_id", "event_type", _codes(candidates).alias("violations")
     )

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import field_texts, is_json_object, json_type, parse_variant
+from tidemark.functions.json import field_texts, is_json_object, parse_variant, with_variant_kinds
 from tidemark.functions.time import parse_iso_utc
 from tidemark.schemas import RAW_COLUMNS, TEXT_LIMITS
 
@@ -61,12 +61,15 @@ def _text(name: str) -> Column:
 def classify(messages: DataFrame) -> DataFrame:
     """Parse messages and add ``reject_reason`` (NULL when accepted) and the
     typed landing columns."""
-    parsed = parse_messages(messages)
-    event_time = parse_iso_utc(_text("event_time"))
-    ingested_at = parse_iso_utc(_text("ingested_at"))
+    parsed = with_variant_kinds(parse_messages(messages), "_v", REQUIRED_TEXT_FIELDS)
+    parsed = parsed.withColumns(
+        {"_event_time": parse_iso_utc(_text("event_time")), "_ingested_at": parse_iso_utc(_text("ingested_at"))}
+    )
+    event_time = F.col("_event_time")
+    ingested_at = F.col("_ingested_at")
     missing = _any([_text(n).isNull() for n in REQUIRED_FIELDS])
     bad_time = event_time.isNull() | ingested_at.isNull()
-    bad_type = _any([json_type(F.col("_v"), n) != "string" for n in REQUIRED_TEXT_FIELDS])
+    bad_type = _any([F.col(f"_k_{n}") != "STRING" for n in REQUIRED_TEXT_FIELDS])
     too_long = _any(
         [F.coalesce(F.length(_text(n)) > limit, F.lit(False)) for n, limit in TEXT_LIMITS.items()]
     )
@@ -83,11 +86,19 @@ def classify(messages: DataFrame) -> DataFrame:
         "quantity": F.when(_text("quantity").rlike(r"^-?[0-9]+$"), _text("quantity").try_cast("int")),
         "price": _text("price").try_cast("decimal(18,2)"),
     }
-    return parsed.select(
+    classified = parsed.select(
         "*",
         reason.alias("reject_reason"),
         *[typed.get(n, _text(n)).alias(f"_typed_{n}") for n in RAW_COLUMNS],
     )
+    # Counting outcomes here also keeps later filters on reject_reason above
+    # this step, so each message is parsed and classified once instead of
+    # once per reference inside a pushed-down filter.
+    return classified.observe(
+        "landing_outcomes",
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
 
 
 def landed_rows(classified: DataFrame, with_message_id: bool = True) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import format_iso_z
-from tidemark.operators.contract import with_outgoing_violations
+from tidemark.operators.contract import publishable_condition
 from tidemark.schemas import STATUS_BY_TYPE
 
 TIME_COLUMNS = ("event_time", "ingested_at")
@@ -31,8 +31,6 @@ def stamped_fields(outgoing: DataFrame, schema_id: int = 1, schema_version: int
     """The message fields of each row, without ``raw_payload``."""
     fields: dict[str, Column] = {}
     for name in outgoing.columns:
-        if name == "violations":
-            continue
         column = F.col(name)
         fields[name] = format_iso_z(column) if name in TIME_COLUMNS else column
     fields["status"] = status_of(F.col("event_type"))
@@ -46,8 +44,7 @@ def _json_object(fields: dict[str, Column]) -> Column:
 
 
 def publishable(outgoing: DataFrame) -> DataFrame:
-    checked = with_outgoing_violations(outgoing)
-    return checked.where(F.size("violations") == 0).drop("violations")
+    return outgoing.where(publishable_condition(outgoing))
 
 
 def payload_snapshot(outgoing: DataFrame, schema_id: int = 1, schema_version: int = 1) -> DataFrame:

@@ -28,9 +28,12 @@ def land_topic(messages: DataFrame, raw_target: str, quarantine_target: str) ->
     Both writes read the same classified messages; each message goes to
     exactly one of them.
     """
-    classified = ingest.classify(messages)
-    ingest.landed_rows(classified, with_message_id=False).write.mode("append").parquet(raw_target)
-    ingest.rejected_messages(classified).write.mode("append").parquet(quarantine_target)
+    classified = ingest.classify(messages).persist()
+    try:
+        ingest.landed_rows(classified, with_message_id=False).write.mode("append").parquet(raw_target)
+        ingest.rejected_messages(classified).write.mode("append").parquet(quarantine_target)
+    finally:
+        classified.unpersist()
 
 
 def land_messages(spark: SparkSession, tables_dir: str, raw_target: str | None = None) -> DataFrame:

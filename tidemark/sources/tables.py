@@ -31,12 +31,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has
+    cores (a small file is one split) over all cores.
+
+    Large inputs already arrive in many splits and are returned unchanged,
+    so this adds a round-robin shuffle only where it is small. Filters and
+    column pruning still reach the scan below it.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a tables folder, with its declared schema if known."""
     reader = spark.read
     if name in KNOWN_SCHEMAS:
         reader = reader.schema(KNOWN_SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    return spread(reader.parquet(table_path(tables_dir, name)))
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
