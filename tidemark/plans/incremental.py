@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.time import minute_of
@@ -41,6 +42,25 @@ from tidemark.plans.refresh import SILVER_BUCKETS, Warehouse, id_bucket
 from tidemark.schemas import RAW_COLUMNS, RAW_SCHEMA
 from tidemark.session import checkpoint_root
 
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField("metric_minute", T.TimestampNTZType())]
+    + [
+        T.StructField(name, T.DecimalType(38, 2) if name == "gross_revenue" else T.LongType())
+        for name in (
+            "order_paid_count",
+            "gross_revenue",
+            "created_order_count",
+            "cancelled_order_count",
+            "page_view_count",
+            "add_to_cart_count",
+            "checkout_started_count",
+            "silver_rows",
+        )
+    ]
+    + [T.StructField("applied_epoch", T.LongType()), T.StructField("metric_date", T.DateType())]
+)
+CHANGES_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType())] + RAW_SCHEMA.fields)
+
 COUNTER_COLUMNS = [
     "order_paid_count",
     "gross_revenue",
@@ -120,7 +140,7 @@ class IncrementalLayers:
 
     def minute_counts(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.counts_path).drop("metric_date")
+            return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path).drop("metric_date")
         except AnalysisException:
             return None
 
@@ -151,7 +171,7 @@ class IncrementalLayers:
         """Signed version changes of this epoch, computed once and stored."""
         path = self.changes_path(epoch)
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(CHANGES_SCHEMA).parquet(path)
         except AnalysisException:
             pass
         buckets = [r[0] for r in batch_silver.select("id_bucket").distinct().collect()]
@@ -169,12 +189,12 @@ class IncrementalLayers:
         paired = o.join(n, "event_id", "full_outer").where(~F.col("o").eqNullSafe(F.col("n")))
         removed = paired.where(F.col("o").isNotNull()).select(F.lit(-1).alias("sign"), "o.*")
         added = paired.where(F.col("n").isNotNull()).select(F.lit(1).alias("sign"), "n.*")
-        removed.unionByName(added).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        removed.unionByName(added).select(*CHANGES_SCHEMA.names).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(CHANGES_SCHEMA).parquet(path)
 
     def _has_silver(self) -> bool:
         try:
-            self.spark.read.parquet(self.silver_path).schema
+            self.warehouse.stored("silver_events").schema
             return True
         except AnalysisException:
             return False

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from tidemark.operators import metrics
 from tidemark.operators.dedup import to_silver
 from tidemark.operators.normalize import to_bronze
+from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import checkpoint_root, use_utc, work_dir
 from tidemark.sources.tables import read_raw
 
@@ -37,6 +38,48 @@ REFRESH_RESULT = T.StructType(
 )
 
 
+def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
+    return T.StructType(schema.fields + list(fields))
+
+
+def _columns(*spec: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in spec])
+
+
+MINUTE = ("metric_minute", T.TimestampNTZType())
+COUNT = T.LongType()
+METRIC_DATE = T.StructField("metric_date", T.DateType())
+
+# Stored layouts, partition columns last. Reading with them works even when a
+# table was written empty (a partitioned write of no rows leaves no files).
+STORED_SCHEMAS = {
+    "bronze_events": _with(RAW_SCHEMA, T.StructField("ingest_date", T.DateType())),
+    "silver_events": _with(RAW_SCHEMA, T.StructField("id_bucket", T.IntegerType())),
+    "gold_revenue_per_minute": _with(
+        _columns(MINUTE, ("paid_event_count", COUNT), ("gross_revenue", T.DecimalType(38, 2))), METRIC_DATE
+    ),
+    "gold_order_cancellation_rate": _with(
+        _columns(
+            MINUTE,
+            ("created_order_count", COUNT),
+            ("cancelled_order_count", COUNT),
+            ("cancellation_rate", T.DecimalType(27, 8)),
+        ),
+        METRIC_DATE,
+    ),
+    "gold_conversion_funnel": _with(
+        _columns(
+            MINUTE,
+            ("page_view_count", COUNT),
+            ("add_to_cart_count", COUNT),
+            ("checkout_started_count", COUNT),
+            ("order_paid_count", COUNT),
+        ),
+        METRIC_DATE,
+    ),
+}
+
+
 class Warehouse:
     """Paths of the layer tables under one warehouse folder."""
 
@@ -48,14 +91,16 @@ class Warehouse:
         namespace = "analytics" if table.startswith("gold_") else "dwh"
         return f"{self.root}/{namespace}/{table}"
 
+    def stored(self, table: str) -> DataFrame:
+        """The table as stored, partition column included."""
+        return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table))
+
     def read(self, table: str) -> DataFrame:
-        frame = self.spark.read.parquet(self.path(table))
-        return frame.drop("ingest_date", "id_bucket", "metric_date")
+        return self.stored(table).drop("ingest_date", "id_bucket", "metric_date")
 
     def read_silver_buckets(self, buckets: list[int]) -> DataFrame:
         """Silver rows of the given id buckets only (partition pruning)."""
-        frame = self.spark.read.parquet(self.path("silver_events"))
-        return frame.where(F.col("id_bucket").isin(buckets))
+        return self.stored("silver_events").where(F.col("id_bucket").isin(buckets))
 
 
 def id_bucket(buckets: int = SILVER_BUCKETS):

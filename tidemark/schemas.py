@@ -66,6 +66,17 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# Refused messages with the first reason that applies.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("msg_value", T.StringType()),
+        T.StructField("reject_reason", T.StringType()),
+    ]
+)
+
 # Typed events waiting to be published.
 OUTGOING_SCHEMA = T.StructType(
     [

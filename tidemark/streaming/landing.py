@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import ingest
-from tidemark.schemas import TOPIC_SCHEMA
+from tidemark.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA
 
 # Micro-batch limits of the load: seconds between triggers, messages per
 # batch, bytes per batch.
@@ -128,8 +128,8 @@ def load_stats(spark: SparkSession, load: TopicLoad, raw_path: str, quarantine_p
     """Progress of a load: rows landed, rows refused, batches committed and
     messages of ``topic`` (a batch read of the same source) not yet landed
     or refused."""
-    landed = spark.read.parquet(raw_path).agg(F.count(F.lit(1)).alias("n"))
-    refused = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1)).alias("n"))
+    landed = spark.read.schema(RAW_SCHEMA).parquet(raw_path).agg(F.count(F.lit(1)).alias("n"))
+    refused = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).agg(F.count(F.lit(1)).alias("n"))
     total = topic.agg(F.count(F.lit(1)).alias("n"))
     loaded_rows, rejected_rows, messages = (frame.collect()[0]["n"] for frame in (landed, refused, total))
     row = (loaded_rows, rejected_rows, load.committed_batches(), messages - loaded_rows - rejected_rows)
