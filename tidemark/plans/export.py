@@ -444,3 +444,36 @@ def lakehouse_snapshots(spark: SparkSession, tables_dir: str, target: str | None
         log_path = f"{target}_checkpoint_log"
     run_backfill(spark, _bronze(spark, tables_dir), target, log_path)
     return LakehouseTable(spark, target).snapshots()
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one export window from the command line; returns the exit code.
+
+    ``python -m tidemark.plans.export --bronze PATH --target PATH --log PATH``
+    reads bronze (a Parquet table, possibly partitioned by ingest date),
+    exports the next window and records it. Exit code 0 on success or an
+    empty or held window, 1 on failure with the checkpoint unchanged.
+    """
+    import argparse
+
+    from tidemark.session import build_session
+
+    parser = argparse.ArgumentParser(description="Export one ingest window of bronze to the lakehouse table.")
+    parser.add_argument("--bronze", required=True, help="bronze table folder")
+    parser.add_argument("--target", required=True, help="lakehouse table folder")
+    parser.add_argument("--log", required=True, help="checkpoint history folder")
+    parser.add_argument("--window-minutes", type=int, default=5)
+    parser.add_argument("--complete-until", default=None, help="hold windows ending after this UTC time")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    bronze = spark.read.parquet(args.bronze).drop("ingest_date")
+    until = datetime.fromisoformat(args.complete_until) if args.complete_until else None
+    result = run_export(
+        spark, bronze, args.target, args.log, width=timedelta(minutes=args.window_minutes), complete_until=until
+    )
+    print(result)
+    return result.exit_code
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

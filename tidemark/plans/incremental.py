@@ -38,7 +38,7 @@ from tidemark.operators import metrics
 from tidemark.operators.dedup import latest_per_key, to_silver, version_struct
 from tidemark.operators.export import ts_literal
 from tidemark.operators.normalize import to_bronze
-from tidemark.plans.refresh import SILVER_BUCKETS, Warehouse, id_bucket
+from tidemark.plans.refresh import SILVER_BUCKETS, Warehouse, by_bucket_ranges, id_bucket
 from tidemark.schemas import RAW_COLUMNS, RAW_SCHEMA
 from tidemark.session import checkpoint_root
 
@@ -154,10 +154,8 @@ class IncrementalLayers:
 
     def initialize(self, raw: DataFrame) -> None:
         """Full build of silver and the minute counters from ``raw``."""
-        silver = to_silver(to_bronze(raw))
-        silver.withColumn("id_bucket", id_bucket(self.buckets)).write.mode("overwrite").partitionBy(
-            "id_bucket"
-        ).parquet(self.silver_path)
+        silver = to_silver(to_bronze(raw)).withColumn("id_bucket", id_bucket(self.buckets))
+        by_bucket_ranges(silver).write.mode("overwrite").partitionBy("id_bucket").parquet(self.silver_path)
         counts = minute_counters(self.warehouse.read("silver_events"), F.lit(1))
         self._write_counts(counts.withColumn("applied_epoch", F.lit(-1).cast("bigint")), dynamic=False)
 
@@ -221,7 +219,7 @@ class IncrementalLayers:
             merged = batch_silver
         # Materialize before overwriting the buckets it was read from.
         merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        by_bucket_ranges(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "id_bucket"
         ).parquet(self.silver_path)
 

@@ -31,7 +31,7 @@ from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import checkpoint_root, use_utc, work_dir
 from tidemark.sources.tables import read_raw
 
-SILVER_BUCKETS = 256
+SILVER_BUCKETS = 64
 GOLD_TABLES = ("gold_revenue_per_minute", "gold_order_cancellation_rate", "gold_conversion_funnel")
 REFRESH_RESULT = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
@@ -108,6 +108,17 @@ def id_bucket(buckets: int = SILVER_BUCKETS):
     return F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
 
 
+def by_bucket_ranges(silver: DataFrame) -> DataFrame:
+    """Range-partition rows by (bucket, id) before a bucketed write.
+
+    Each write task then holds a contiguous run of buckets, so it writes one
+    or two files instead of one per bucket; silver has one row per id, so
+    the ranges are even and no task is hot.
+    """
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return silver.repartitionByRange(tasks, "id_bucket", "event_id")
+
+
 def _write(frame: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> int:
     observed = Observation(f"rows_{abs(hash(path))}")
     writer = frame.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
@@ -124,7 +135,8 @@ def write_bronze(warehouse: Warehouse, bronze: DataFrame) -> int:
 
 
 def write_silver(warehouse: Warehouse, silver: DataFrame, buckets: int = SILVER_BUCKETS) -> int:
-    return _write(silver.withColumn("id_bucket", id_bucket(buckets)), warehouse.path("silver_events"), ["id_bucket"])
+    bucketed = by_bucket_ranges(silver.withColumn("id_bucket", id_bucket(buckets)))
+    return _write(bucketed, warehouse.path("silver_events"), ["id_bucket"])
 
 
 def write_gold(warehouse: Warehouse, silver: DataFrame) -> dict[str, int]:
@@ -161,3 +173,23 @@ def refresh_layers(spark: SparkSession, tables_dir: str, warehouse_root: str | N
     ``warehouse_root`` (a fresh folder by default)."""
     root = warehouse_root or work_dir(spark, "warehouse")
     return refresh_all(spark, read_raw(spark, tables_dir), root)
+
+
+def register_catalog(spark: SparkSession, warehouse_root: str) -> None:
+    """Register the stored layers in the session catalog as external tables,
+    ``dwh.bronze_events``, ``dwh.silver_events`` and ``analytics.gold_*``,
+    creating the two namespaces if absent, so they read with
+    ``spark.read.table``. Existing registrations are left as they are."""
+    warehouse = Warehouse(spark, warehouse_root)
+    for namespace in ("dwh", "analytics"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    for table in ("bronze_events", "silver_events", *GOLD_TABLES):
+        namespace = "analytics" if table.startswith("gold_") else "dwh"
+        schema = STORED_SCHEMAS[table]
+        partition = schema.fields[-1].name
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({columns}) USING parquet "
+            f"PARTITIONED BY ({partition}) LOCATION '{warehouse.path(table)}'"
+        )
+        spark.sql(f"MSCK REPAIR TABLE {namespace}.{table}")
