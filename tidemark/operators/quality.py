@@ -198,3 +198,23 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
         F.col("row_count").cast("bigint"),
         F.col("distinct_versions").cast("bigint"),
     )
+
+
+# An event counts as late when its event time is more than this many
+# seconds before its ingest time.
+LATE_AFTER_SECONDS = 60
+
+
+def ingest_lag_summary(bronze: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per ingest minute: rows landed, rows whose event time lags the ingest
+    time by more than ``late_after_seconds`` (they restate earlier metric
+    minutes), rows stamped ahead of their ingest time (producer clock skew)
+    and the largest lag in seconds. One partial aggregate on the minute."""
+    lag = F.timestamp_diff("SECOND", F.col("event_time"), F.col("ingested_at"))
+    timed = bronze.where(F.col("ingested_at").isNotNull() & F.col("event_time").isNotNull())
+    return timed.groupBy(minute_of("ingested_at").alias("ingest_minute")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag > late_after_seconds).alias("late_rows"),
+        F.count_if(lag < 0).alias("ahead_rows"),
+        F.max(lag).cast("bigint").alias("max_lag_seconds"),
+    )

@@ -179,3 +179,8 @@ def restated_minutes(spark: SparkSession, tables_dir: str, cutoff=None) -> DataF
     (default 2026-05-04 12:00:00)."""
     use_utc(spark)
     return restated_after_cutoff(read_raw(spark, tables_dir), cutoff or datetime(2026, 5, 4, 12, 0, 0))
+
+
+def ingest_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late and early event times per ingest minute."""
+    return quality.ingest_lag_summary(_bronze(spark, tables_dir))
