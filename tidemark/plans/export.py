@@ -25,7 +25,7 @@ readers can list and read the table as of any committed window.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,7 +71,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def _now() -> datetime:
-    return datetime.utcnow().replace(microsecond=0)
+    """Current UTC time as a zoneless timestamp, whole seconds."""
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 class CheckpointLog:

@@ -25,15 +25,13 @@ def land_topic(messages: DataFrame, raw_target: str, quarantine_target: str) ->
     """Append accepted messages to the raw landing table and refused ones,
     with their reason, to the quarantine table.
 
-    Both writes read the same classified messages; each message goes to
-    exactly one of them.
+    Each message goes to exactly one of the two tables. The two writes
+    classify the messages independently rather than caching the parsed
+    messages, which would hold more than the input itself on the executors.
     """
-    classified = ingest.classify(messages).persist()
-    try:
-        ingest.landed_rows(classified, with_message_id=False).write.mode("append").parquet(raw_target)
-        ingest.rejected_messages(classified).write.mode("append").parquet(quarantine_target)
-    finally:
-        classified.unpersist()
+    classified = ingest.classify(messages)
+    ingest.landed_rows(classified, with_message_id=False).write.mode("append").parquet(raw_target)
+    ingest.rejected_messages(classified).write.mode("append").parquet(quarantine_target)
 
 
 def land_messages(spark: SparkSession, tables_dir: str, raw_target: str | None = None) -> DataFrame:
