@@ -82,7 +82,7 @@ def assert_same_layers(layers: IncrementalLayers, raw):
 def test_incremental_merge_equals_rebuild(spark, items, cut):
     raw = build(spark, items)
     cutoff = F.lit(BASE + timedelta(seconds=cut)).cast("timestamp_ntz")
-    layers = IncrementalLayers(spark, work_dir(spark, "test-merge"), buckets=4)
+    layers = IncrementalLayers(spark, work_dir(spark, "test-merge"))
     layers.initialize(raw.where(F.col("ingested_at") < cutoff))
     layers.apply_batch(raw.where(F.col("ingested_at") >= cutoff), epoch=1)
     assert_same_layers(layers, raw)
@@ -102,13 +102,12 @@ def test_replay_after_partial_batch_converges(spark):
     first, second = raw.where(F.col("ingested_at") < F.lit(BASE + timedelta(seconds=15)).cast("timestamp_ntz")), raw.where(
         F.col("ingested_at") >= F.lit(BASE + timedelta(seconds=15)).cast("timestamp_ntz")
     )
-    layers = IncrementalLayers(spark, work_dir(spark, "test-replay"), buckets=4)
+    layers = IncrementalLayers(spark, work_dir(spark, "test-replay"))
     layers.apply_batch(first, epoch=0)
     # Epoch 1 stops after its changes are recorded and silver is merged,
     # before the counters move; the replay must still finish the job.
-    batch_silver = to_silver(to_bronze(second)).withColumn("id_bucket", F.pmod(F.xxhash64("event_id"), F.lit(4)).cast("int"))
-    layers._changes(batch_silver, 1)
-    layers._merge_silver(batch_silver)
+    changes = layers._changes(to_silver(to_bronze(second)), 1)
+    layers._merge_silver(changes)
     layers.apply_batch(second, epoch=1)
     assert_same_layers(layers, raw)
 
@@ -122,7 +121,7 @@ def test_stream_in_several_batches_equals_batch(spark):
     raw = build(spark, items)
     folder = work_dir(spark, "test-stream")
     raw.repartition(5).write.parquet(f"{folder}/landing")
-    layers = IncrementalLayers(spark, f"{folder}/state", buckets=4)
+    layers = IncrementalLayers(spark, f"{folder}/state")
     stream = raw_from_files(spark, f"{folder}/landing", max_files=1)
     query = start_layer_stream(stream, layers, f"{folder}/_checkpoint", available_now=True)
     query.awaitTermination()

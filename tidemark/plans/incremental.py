@@ -1,23 +1,29 @@
 """Incremental maintenance of silver and the per-minute metrics.
 
 Instead of rebuilding from all history, a batch of newly landed rows is
-merged into the stored silver table with latest-wins, and the per-minute
-counters are corrected by the batch's effect only:
-
-1. **changes**: the batch is deduplicated, the silver buckets it touches
-   are read (silver is partitioned by a hash bucket of ``event_id``), and a
-   join on id pairs each id's stored row with its winner after the merge.
-   Ids whose row changed give a ``-1`` row for the replaced version and a
-   ``+1`` row for the inserted or replacing one. The changes are written
-   under ``changes/epoch=<n>`` before anything else moves.
-2. **silver**: the merged rows of the touched buckets replace those
-   buckets (dynamic partition overwrite). Merging is latest-wins, so
-   merging the same batch twice changes nothing.
-3. **minute counters**: the changes are summed per event-time minute and
-   added to the stored ``minute_counts`` table, rewriting only the days
-   they touch; a minute left with no silver row disappears. Each counter
-   row carries the epoch that last changed it, so a replayed epoch skips
-   rows it already updated.
+merged into stored silver with latest-wins, and the per-minute counters are
+corrected by the batch's effect only.
+
+Silver is stored as a version store partitioned by ingest hour and read
+latest-wins (merge on read), so a batch never rewrites history wholesale:
+
+1. **lookup**: the batch is deduplicated; the stored ``event_id`` column
+   (one narrow column) is semi-joined with the batch ids to find the hours
+   that hold them, and only those hours are read in full.
+2. **changes**: each batch id's stored winner is paired with its winner
+   after the merge. Ids whose row changed give a ``-1`` row for the replaced
+   version and a ``+1`` row for the inserted or replacing one. The changes
+   are written under ``changes/epoch=<n>`` before anything else moves.
+3. **silver**: the ``+1`` rows are appended to their hours; hours that held
+   ``-1`` rows are rewritten without them (dynamic partition overwrite of
+   those hours only). Reused ids come soon after the original, so these are
+   recent hours. An hour that would be left empty keeps its rows: reads are
+   latest-wins, so a superseded version that stays behind is never seen.
+4. **minute counters**: the changes are summed per event-time minute and
+   added to the stored ``minute_counts`` table, rewriting only the days they
+   touch; a minute left with no silver row disappears. Each counter row
+   carries the epoch that last changed it, so a replayed epoch skips rows it
+   already updated.
 
 Every step is idempotent, so a batch that fails anywhere can be rerun with
 the same epoch and the tables converge to the same state: the property a
@@ -38,7 +44,7 @@ from tidemark.operators import metrics
 from tidemark.operators.dedup import latest_per_key, to_silver, version_struct
 from tidemark.operators.export import ts_literal
 from tidemark.operators.normalize import to_bronze
-from tidemark.plans.refresh import SILVER_BUCKETS, Warehouse, by_bucket_ranges, id_bucket
+from tidemark.plans.refresh import STORED_SCHEMAS, Warehouse, ingest_hour, write_silver
 from tidemark.schemas import RAW_COLUMNS, RAW_SCHEMA
 from tidemark.session import checkpoint_root
 
@@ -112,10 +118,9 @@ def gold_views(counts: DataFrame) -> dict[str, DataFrame]:
 class IncrementalLayers:
     """Silver and per-minute counters kept current batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = SILVER_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
         self.warehouse = Warehouse(spark, self.root)
         checkpoint_root(spark)
 
@@ -132,13 +137,22 @@ class IncrementalLayers:
 
     # Reading the current state.
 
-    def silver(self) -> DataFrame:
+    def _stored(self) -> DataFrame | None:
         try:
-            return self.warehouse.read("silver_events").select(*RAW_COLUMNS)
+            stored = self.warehouse.stored("silver_events")
+            stored.schema
+            return stored
         except AnalysisException:
+            return None
+
+    def silver(self) -> DataFrame:
+        """Current silver: the latest stored version of each id."""
+        stored = self._stored()
+        if stored is None:
             return to_silver(self.spark.createDataFrame([], RAW_SCHEMA))
+        return latest_per_key(stored.select(*RAW_COLUMNS))
 
-    def minute_counts(self) -> DataFrame:
+    def minute_counts(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path).drop("metric_date")
         except AnalysisException:
@@ -154,8 +168,7 @@ class IncrementalLayers:
 
     def initialize(self, raw: DataFrame) -> None:
         """Full build of silver and the minute counters from ``raw``."""
-        silver = to_silver(to_bronze(raw)).withColumn("id_bucket", id_bucket(self.buckets))
-        by_bucket_ranges(silver).write.mode("overwrite").partitionBy("id_bucket").parquet(self.silver_path)
+        write_silver(self.warehouse, to_silver(to_bronze(raw)))
         counts = minute_counters(self.warehouse.read("silver_events"), F.lit(1))
         self._write_counts(counts.withColumn("applied_epoch", F.lit(-1).cast("bigint")), dynamic=False)
 
@@ -165,6 +178,30 @@ class IncrementalLayers:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("metric_date").parquet(self.counts_path)
 
+    def _hours_of(self, ids: DataFrame) -> list:
+        """Hours holding stored versions of ``ids``, found from the id column
+        alone (the join's other side is the small batch)."""
+        stored = self._stored()
+        if stored is None:
+            return []
+        keys = stored.select("event_id", "ingest_hour").join(ids, "event_id", "left_semi")
+        return [r[0] for r in keys.select("ingest_hour").distinct().collect()]
+
+    def _in_hours(self, hours: list) -> Column:
+        known = [h for h in hours if h is not None]
+        condition = F.col("ingest_hour").isin(known) if known else F.lit(False)
+        if len(known) < len(hours):
+            condition = condition | F.col("ingest_hour").isNull()
+        return condition
+
+    def _stored_versions(self, ids: DataFrame) -> DataFrame:
+        """Stored rows of ``ids`` with their hour, reading only the hours that
+        hold them (partition pruning)."""
+        hours = self._hours_of(ids)
+        if not hours:
+            return self.spark.createDataFrame([], STORED_SCHEMAS["silver_events"])
+        return self.warehouse.stored("silver_events").where(self._in_hours(hours)).join(ids, "event_id", "left_semi")
+
     def _changes(self, batch_silver: DataFrame, epoch: int) -> DataFrame:
         """Signed version changes of this epoch, computed once and stored."""
         path = self.changes_path(epoch)
@@ -172,16 +209,9 @@ class IncrementalLayers:
             return self.spark.read.schema(CHANGES_SCHEMA).parquet(path)
         except AnalysisException:
             pass
-        buckets = [r[0] for r in batch_silver.select("id_bucket").distinct().collect()]
-        stored = (
-            self.warehouse.read_silver_buckets(buckets).select(*RAW_COLUMNS, "id_bucket")
-            if self._has_silver()
-            else batch_silver.limit(0)
-        )
-        ids = batch_silver.select("event_id").distinct()
-        merged = latest_per_key(stored.unionByName(batch_silver))
-        old = stored.join(ids, "event_id", "left_semi")
-        new = merged.join(ids, "event_id", "left_semi")
+        ids = batch_silver.select("event_id")
+        old = latest_per_key(self._stored_versions(ids).select(*RAW_COLUMNS))
+        new = latest_per_key(old.unionByName(batch_silver))
         o = old.select("event_id", F.struct(*RAW_COLUMNS).alias("o"))
         n = new.select("event_id", F.struct(*RAW_COLUMNS).alias("n"))
         paired = o.join(n, "event_id", "full_outer").where(~F.col("o").eqNullSafe(F.col("n")))
@@ -190,38 +220,47 @@ class IncrementalLayers:
         removed.unionByName(added).select(*CHANGES_SCHEMA.names).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(CHANGES_SCHEMA).parquet(path)
 
-    def _has_silver(self) -> bool:
-        try:
-            self.warehouse.stored("silver_events").schema
-            return True
-        except AnalysisException:
-            return False
-
     def apply_batch(self, batch_raw: DataFrame, epoch: int) -> DataFrame:
         """Merge a batch of raw rows; returns the stored signed changes."""
-        batch_silver = to_silver(to_bronze(batch_raw)).withColumn("id_bucket", id_bucket(self.buckets)).persist()
+        batch_silver = to_silver(to_bronze(batch_raw)).persist()
         try:
             changes = self._changes(batch_silver, epoch)
-            self._merge_silver(batch_silver)
+            self._merge_silver(changes)
             self._apply_counts(changes, epoch)
         finally:
             batch_silver.unpersist()
         return changes
 
-    def _merge_silver(self, batch_silver: DataFrame) -> None:
-        buckets = [r[0] for r in batch_silver.select("id_bucket").distinct().collect()]
-        if not buckets:
+    def _merge_silver(self, changes: DataFrame) -> None:
+        """Append the epoch's new versions and drop the versions it replaced.
+
+        Both steps are idempotent: an appended version that is already
+        stored makes an exact copy, which latest-wins reads as one row, and
+        removing an already removed version changes nothing.
+        """
+        added = changes.where(F.col("sign") == 1).select(*RAW_COLUMNS)
+        removed = changes.where(F.col("sign") == -1).select(*RAW_COLUMNS)
+        added.withColumn("ingest_hour", ingest_hour()).write.mode("append").partitionBy("ingest_hour").parquet(
+            self.silver_path
+        )
+        hours = [r[0] for r in removed.select(ingest_hour().alias("h")).distinct().collect()]
+        if not hours:
             return
-        if self._has_silver():
-            stored = self.warehouse.read_silver_buckets(buckets).select(*RAW_COLUMNS, "id_bucket")
-            merged = latest_per_key(stored.unionByName(batch_silver))
-        else:
-            merged = batch_silver
-        # Materialize before overwriting the buckets it was read from.
-        merged = merged.checkpoint(eager=True)
-        by_bucket_ranges(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "id_bucket"
-        ).parquet(self.silver_path)
+        current = self.warehouse.stored("silver_events").where(self._in_hours(hours))
+        # Replaced versions are matched on the whole row, NULL-safe.
+        replaced = removed.select(F.struct(*RAW_COLUMNS).alias("_old")).distinct()
+        kept = (
+            current.withColumn("_row", F.struct(*RAW_COLUMNS))
+            .join(replaced, F.col("_row").eqNullSafe(F.col("_old")), "left_anti")
+            .drop("_row")
+        )
+        # Materialize before overwriting the hours it was read from.
+        kept = kept.checkpoint(eager=True)
+        if kept.isEmpty():
+            return
+        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_hour").parquet(
+            self.silver_path
+        )
 
     def _apply_counts(self, changes: DataFrame, epoch: int) -> None:
         delta = minute_counters(changes, F.col("sign"))

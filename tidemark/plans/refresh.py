@@ -10,8 +10,9 @@ Storage choices made for scale:
 
 * bronze is partitioned by ingest date, so window scans of the export read
   one day of files;
-* silver is partitioned by a hash bucket of ``event_id``, so an incremental
-  merge rewrites only the buckets a batch touches;
+* silver is partitioned by ingest hour, so an incremental merge appends
+  new versions and rewrites only the hours that held superseded ones
+  (reused ids come soon after the original, so those are recent hours);
 * the three metric tables come from one per-minute aggregate over silver,
   which is materialized once (in the shared checkpoint folder) and split.
 
@@ -20,7 +21,7 @@ Row counts are observed during the writes; nothing is re-read to count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +32,6 @@ from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import checkpoint_root, use_utc, work_dir
 from tidemark.sources.tables import read_raw
 
-SILVER_BUCKETS = 64
 GOLD_TABLES = ("gold_revenue_per_minute", "gold_order_cancellation_rate", "gold_conversion_funnel")
 REFRESH_RESULT = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
@@ -54,7 +54,7 @@ METRIC_DATE = T.StructField("metric_date", T.DateType())
 # table was written empty (a partitioned write of no rows leaves no files).
 STORED_SCHEMAS = {
     "bronze_events": _with(RAW_SCHEMA, T.StructField("ingest_date", T.DateType())),
-    "silver_events": _with(RAW_SCHEMA, T.StructField("id_bucket", T.IntegerType())),
+    "silver_events": _with(RAW_SCHEMA, T.StructField("ingest_hour", T.StringType())),
     "gold_revenue_per_minute": _with(
         _columns(MINUTE, ("paid_event_count", COUNT), ("gross_revenue", T.DecimalType(38, 2))), METRIC_DATE
     ),
@@ -96,27 +96,23 @@ class Warehouse:
         return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.stored(table).drop("ingest_date", "id_bucket", "metric_date")
+        return self.stored(table).drop("ingest_date", "ingest_hour", "metric_date")
 
-    def read_silver_buckets(self, buckets: list[int]) -> DataFrame:
-        """Silver rows of the given id buckets only (partition pruning)."""
-        return self.stored("silver_events").where(F.col("id_bucket").isin(buckets))
 
+def ingest_hour(ts: str = "ingested_at") -> Column:
+    """Storage partition of a silver row: its ingest hour as text."""
+    return F.date_format(F.col(ts), "yyyy-MM-dd'T'HH")
 
-def id_bucket(buckets: int = SILVER_BUCKETS):
-    """Storage bucket of an event id: a stable hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
 
+def by_time_ranges(frame: DataFrame) -> DataFrame:
+    """Range-partition rows by ingest time before an hour-partitioned write.
 
-def by_bucket_ranges(silver: DataFrame) -> DataFrame:
-    """Range-partition rows by (bucket, id) before a bucketed write.
-
-    Each write task then holds a contiguous run of buckets, so it writes one
-    or two files instead of one per bucket; silver has one row per id, so
-    the ranges are even and no task is hot.
+    Each write task then holds a contiguous stretch of time and writes to one
+    or two hour folders instead of one file per hour; range bounds come from
+    a sample, so a busy hour is split over several tasks.
     """
-    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return silver.repartitionByRange(tasks, "id_bucket", "event_id")
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartitionByRange(tasks, "ingested_at", "event_id")
 
 
 def _write(frame: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> int:
@@ -134,9 +130,9 @@ def write_bronze(warehouse: Warehouse, bronze: DataFrame) -> int:
     return _write(bronze.withColumn("ingest_date", F.to_date("ingested_at")), warehouse.path("bronze_events"), ["ingest_date"])
 
 
-def write_silver(warehouse: Warehouse, silver: DataFrame, buckets: int = SILVER_BUCKETS) -> int:
-    bucketed = by_bucket_ranges(silver.withColumn("id_bucket", id_bucket(buckets)))
-    return _write(bucketed, warehouse.path("silver_events"), ["id_bucket"])
+def write_silver(warehouse: Warehouse, silver: DataFrame) -> int:
+    hourly = by_time_ranges(silver.withColumn("ingest_hour", ingest_hour()))
+    return _write(hourly, warehouse.path("silver_events"), ["ingest_hour"])
 
 
 def write_gold(warehouse: Warehouse, silver: DataFrame) -> dict[str, int]:
