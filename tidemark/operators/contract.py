@@ -13,6 +13,7 @@ rows can be split into publishable and quarantined ones. Codes:
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -116,7 +117,7 @@ def message_violations(messages: DataFrame) -> DataFrame:
     # Counting checked and failing messages also keeps a later filter on
     # _flagged above this step, so the checks run once per message.
     return checked.observe(
-        "contract_checks",
+        f"contract_checks_{uuid.uuid4().hex[:8]}",
         F.count(F.lit(1)).alias("checked"),
         F.count_if(F.col("_flagged")).alias("failing"),
     )

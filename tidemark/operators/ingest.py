@@ -11,6 +11,7 @@ a streaming DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -95,7 +96,7 @@ def classify(messages: DataFrame) -> DataFrame:
     # this step, so each message is parsed and classified once instead of
     # once per reference inside a pushed-down filter.
     return classified.observe(
-        "landing_outcomes",
+        f"landing_outcomes_{uuid.uuid4().hex[:8]}",
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
     )

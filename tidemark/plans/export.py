@@ -24,6 +24,8 @@ readers can list and read the table as of any committed window.
 
 from __future__ import annotations
 
+import uuid
+
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -151,7 +153,7 @@ class LakehouseTable:
         """Write rows carrying ``window_start``, replacing exactly the
         partitions they belong to, in one commit. Returns the row count,
         observed during the write."""
-        observed = Observation("export_rows")
+        observed = Observation(f"export_rows_{uuid.uuid4().hex[:12]}")
         counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
         (
             counted.sortWithinPartitions("window_start", "ingested_at", "event_id")

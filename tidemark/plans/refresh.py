@@ -21,6 +21,8 @@ Row counts are observed during the writes; nothing is re-read to count.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,7 +118,7 @@ def by_time_ranges(frame: DataFrame) -> DataFrame:
 
 
 def _write(frame: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> int:
-    observed = Observation(f"rows_{abs(hash(path))}")
+    observed = Observation(f"rows_{uuid.uuid4().hex[:12]}")
     writer = frame.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
