@@ -304,7 +304,11 @@ def run_backfill(
         rows = ops.window_rows(bronze, lo, hi).withColumn(
             "window_start", ops.assign_window("ingested_at", origin, width)
         )
-        table.write_windows(rows)
+        # Range-partition by time so each write task covers one or two
+        # windows: files stay few and large instead of one per task and
+        # window, and a busy window is split over several tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        table.write_windows(rows.repartitionByRange(tasks, "window_start", "ingested_at", "event_id"))
         stamp = as_of or _now()
         written = (
             table.read()
