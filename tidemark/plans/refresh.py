@@ -180,7 +180,7 @@ def register_catalog(spark: SparkSession, warehouse_root: str) -> None:
     ``spark.read.table``. Existing registrations are left as they are."""
     warehouse = Warehouse(spark, warehouse_root)
     for namespace in ("dwh", "analytics"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{warehouse.root}/{namespace}'")
     for table in ("bronze_events", "silver_events", *GOLD_TABLES):
         namespace = "analytics" if table.startswith("gold_") else "dwh"
         schema = STORED_SCHEMAS[table]
