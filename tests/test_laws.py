@@ -127,3 +127,17 @@ def test_stream_in_several_batches_equals_batch(spark):
     query.awaitTermination()
     assert query.lastProgress["batchId"] >= 4
     assert_same_layers(layers, raw)
+
+
+def test_replayed_landing_batch_replaces_itself(spark):
+    from fixtures import topic_frame, worked_messages
+    from tidemark.streaming.landing import land_batch, read_landed, read_quarantined
+
+    folder = work_dir(spark, "test-landing")
+    messages = topic_frame(spark, worked_messages())
+    raw, quarantine = f"{folder}/raw", f"{folder}/quarantine"
+    land_batch(messages, 0, raw, quarantine)
+    land_batch(messages, 0, raw, quarantine)
+    assert read_landed(spark, raw).count() == 14 and read_quarantined(spark, quarantine).count() == 3
+    land_batch(messages, 1, raw, quarantine)
+    assert read_landed(spark, raw).count() == 28 and read_quarantined(spark, quarantine).count() == 6

@@ -22,7 +22,7 @@ def _drain_topic(spark: SparkSession, tables_dir: str):
     folder = work_dir(spark, "topic-load")
     raw_path, quarantine_path = f"{folder}/raw_events", f"{folder}/raw_events_quarantine"
     messages = landing.topic_from_files(spark, tables_dir, glob="topic_messages.parquet")
-    load = landing.start_topic_load(messages, raw_path, quarantine_path, f"{folder}/_checkpoints", available_now=True)
+    load = landing.start_topic_load(messages, raw_path, quarantine_path, f"{folder}/_checkpoint", available_now=True)
     load.wait()
     return load, raw_path, quarantine_path
 
@@ -30,7 +30,7 @@ def _drain_topic(spark: SparkSession, tables_dir: str):
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw landing table after the topic has been loaded as a stream."""
     _, raw_path, _ = _drain_topic(spark, tables_dir)
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+    return landing.read_landed(spark, raw_path)
 
 
 def stream_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

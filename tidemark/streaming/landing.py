@@ -3,13 +3,15 @@
 The topic is read as a stream from its earliest offset, in micro-batches
 bounded like the warehouse's routine load: at most 10 seconds, 200,001
 messages (Kafka ``maxOffsetsPerTrigger``) or 100 MiB (file
-``maxBytesPerTrigger``). Each message is classified by the same projection as
-the batch landing (:mod:`tidemark.operators.ingest`), and two file-sink
-queries append accepted rows to the raw table and refused ones, with their
-reason, to the quarantine table. A file sink commits each micro-batch in its
-metadata log together with the source offsets in its checkpoint, so after a
-stop or a crash a restart from the same checkpoint neither loses nor
-repeats a message; readers of either table only ever see committed batches.
+``maxBytesPerTrigger``). One ``foreachBatch`` query classifies each
+micro-batch once with the batch landing's projection
+(:mod:`tidemark.operators.ingest`); the classified batch is cached, and the
+trigger limits bound how big that cache can get. The batch then writes
+accepted rows to the raw table and refused ones, with their reason, to the
+quarantine table. Both tables are partitioned by ``load_batch``, the
+micro-batch id. A batch replayed after a failure overwrites its own
+partition, so with the offsets committed in the checkpoint a restart
+neither loses nor repeats a message.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import ingest
@@ -71,28 +74,59 @@ def topic_from_kafka(
     )
 
 
+LANDED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
+QUARANTINED_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
+
+
+def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw landing table written by a topic load (its 16 columns)."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(raw_path).select(*RAW_SCHEMA.names)
+
+
+def read_quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    return spark.read.schema(QUARANTINED_SCHEMA).parquet(quarantine_path).select(*QUARANTINE_SCHEMA.names)
+
+
 @dataclass
 class TopicLoad:
-    """The two running queries of a topic load."""
+    """A running topic load."""
 
-    raw: StreamingQuery
-    quarantine: StreamingQuery
+    query: StreamingQuery
 
     def wait(self) -> None:
-        """Block until both queries end (an ``available_now`` run drains the
+        """Block until the load ends (an ``available_now`` run drains the
         topic and stops)."""
-        self.raw.awaitTermination()
-        self.quarantine.awaitTermination()
+        self.query.awaitTermination()
 
     def stop(self) -> None:
-        self.raw.stop()
-        self.quarantine.stop()
+        self.query.stop()
 
     def committed_batches(self) -> int:
-        progress = self.raw.lastProgress
+        progress = self.query.lastProgress
         return 0 if progress is None else int(progress["batchId"]) + 1
 
 
+def land_batch(batch: DataFrame, epoch: int, raw_path: str, quarantine_path: str) -> None:
+    """Classify one micro-batch once and write both outcomes into the
+    batch's own ``load_batch`` partition (replacing it on a replay)."""
+    classified = ingest.classify(batch).persist()
+    try:
+        outcomes = (
+            (ingest.landed_rows(classified, with_message_id=False), raw_path),
+            (ingest.rejected_messages(classified), quarantine_path),
+        )
+        for rows, path in outcomes:
+            (
+                rows.withColumn("load_batch", F.lit(epoch).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("load_batch")
+                .parquet(path)
+            )
+    finally:
+        classified.unpersist()
+
+
 def start_topic_load(
     messages: DataFrame,
     raw_path: str,
@@ -104,32 +138,23 @@ def start_topic_load(
 ) -> TopicLoad:
     """Start the load; ``available_now`` drains what is there and stops,
     otherwise a batch runs every ``trigger_seconds``."""
-    classified = ingest.classify(messages)
-
-    def sink(frame: DataFrame, path: str, suffix: str) -> StreamingQuery:
-        writer = (
-            frame.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint_dir}/{suffix}")
-            .queryName(f"{name}_{suffix}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime=f"{trigger_seconds} seconds"
-        )
-        return writer.start()
 
-    raw = sink(ingest.landed_rows(classified, with_message_id=False), raw_path, "raw")
-    quarantine = sink(ingest.rejected_messages(classified), quarantine_path, "quarantine")
-    return TopicLoad(raw, quarantine)
+    def land(batch: DataFrame, epoch: int) -> None:
+        land_batch(batch, epoch, raw_path, quarantine_path)
+
+    writer = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir).queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds"
+    )
+    return TopicLoad(writer.start())
 
 
 def load_stats(spark: SparkSession, load: TopicLoad, raw_path: str, quarantine_path: str, topic: DataFrame) -> DataFrame:
     """Progress of a load: rows landed, rows refused, batches committed and
     messages of ``topic`` (a batch read of the same source) not yet landed
     or refused."""
-    landed = spark.read.schema(RAW_SCHEMA).parquet(raw_path).agg(F.count(F.lit(1)).alias("n"))
-    refused = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).agg(F.count(F.lit(1)).alias("n"))
+    landed = read_landed(spark, raw_path).agg(F.count(F.lit(1)).alias("n"))
+    refused = read_quarantined(spark, quarantine_path).agg(F.count(F.lit(1)).alias("n"))
     total = topic.agg(F.count(F.lit(1)).alias("n"))
     loaded_rows, rejected_rows, messages = (frame.collect()[0]["n"] for frame in (landed, refused, total))
     row = (loaded_rows, rejected_rows, load.committed_batches(), messages - loaded_rows - rejected_rows)
