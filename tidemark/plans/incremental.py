@@ -152,11 +152,17 @@ class IncrementalLayers:
             return to_silver(self.spark.createDataFrame([], RAW_SCHEMA))
         return latest_per_key(stored.select(*RAW_COLUMNS))
 
-    def minute_counts(self) -> DataFrame | None:
+    def minute_counts(self, days: list | None = None) -> DataFrame | None:
+        """Stored minute counters, optionally only those of ``days`` (read
+        through the ``metric_date`` partition column, so other days are
+        pruned)."""
         try:
-            return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path).drop("metric_date")
+            counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
         except AnalysisException:
             return None
+        if days is not None:
+            counts = counts.where(F.col("metric_date").isin(days))
+        return counts.drop("metric_date")
 
     def gold(self) -> dict[str, DataFrame]:
         counts = self.minute_counts()
@@ -267,10 +273,9 @@ class IncrementalLayers:
         days = [r[0] for r in delta.select(F.to_date("metric_minute")).distinct().collect()]
         if not days:
             return
-        current = self.minute_counts()
+        current = self.minute_counts(days)
         if current is None:
             current = delta.limit(0).withColumn("applied_epoch", F.lit(-1).cast("bigint"))
-        current = current.where(F.to_date("metric_minute").isin(days))
         # A row already updated by this epoch (a replay) takes no delta.
         joined = current.alias("c").join(delta.alias("d"), "metric_minute", "full_outer")
         fresh = F.col("c.applied_epoch").isNull() | (F.col("c.applied_epoch") < epoch)
