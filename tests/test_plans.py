@@ -75,3 +75,18 @@ def test_messages_are_parsed_once(spark, tables):
     assert plan.count("parseJson") == 1
     plan = plan_of(messages.ingest_rejects(spark, tables))
     assert plan.count("parseJson") == 1
+
+
+def test_window_scan_of_stored_bronze_prunes_days(spark):
+    from tidemark.operators.export import window_rows
+    from tidemark.plans import refresh
+    from tidemark.session import work_dir
+
+    root = work_dir(spark, "test-prune")
+    refresh.refresh_layers(spark, os.path.join(data_root(), "sf0.001"), root)
+    stored = spark.read.parquet(refresh.Warehouse(spark, root).path("bronze_events"))
+    rows = window_rows(stored, datetime(2026, 5, 4, 12), datetime(2026, 5, 4, 12, 5))
+    plan = plan_of(rows)
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(ingest_date" in scan
+    assert rows.count() == window_rows(stored.drop("ingest_date"), datetime(2026, 5, 4, 12), datetime(2026, 5, 4, 12, 5)).count()

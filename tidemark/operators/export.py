@@ -46,6 +46,11 @@ def window_rows(bronze: DataFrame, start: datetime, end: datetime) -> DataFrame:
     filters (and prune an ingest-date partitioning when the table has one).
     """
     inside = (F.col("ingested_at") >= ts_literal(start)) & (F.col("ingested_at") < ts_literal(end))
+    if "ingest_date" in bronze.columns:
+        # Stored bronze is partitioned by ingest date: the same bounds on the
+        # partition column skip every other day's folders.
+        last_day = (end - timedelta(microseconds=1)).date()
+        inside = inside & (F.col("ingest_date") >= F.lit(start.date())) & (F.col("ingest_date") <= F.lit(last_day))
     return conform_export(bronze.where(inside))
 
 

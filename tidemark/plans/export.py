@@ -473,7 +473,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--complete-until", default=None, help="hold windows ending after this UTC time")
     args = parser.parse_args(argv)
     spark = build_session()
-    bronze = spark.read.parquet(args.bronze).drop("ingest_date")
+    bronze = spark.read.parquet(args.bronze)
     until = datetime.fromisoformat(args.complete_until) if args.complete_until else None
     result = run_export(
         spark, bronze, args.target, args.log, width=timedelta(minutes=args.window_minutes), complete_until=until
