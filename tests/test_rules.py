@@ -234,3 +234,13 @@ def test_cancellation_rate_equals_union_of_zero_padded_series(spark, tables_smal
         "cancellation_rate", metrics.truncated_rate("cancelled_order_count", "created_order_count")
     )
     assert sorted(union_form.collect()) == sorted(metrics.cancellation_rate(silver).collect())
+
+
+def test_raise_on_violations_reports_count_and_sample(spark):
+    from tidemark.operators.contract import ContractViolation, raise_on_violations
+
+    good = event("a1", "order_paid", "x", "y", quantity=1, price=1)
+    bad = event("a2", "ORDER_PAID", "x", "y")
+    contract.raise_on_violations(_messages(spark, [json.dumps(good)]))
+    with pytest.raises(ContractViolation, match="1 messages break the event contract.*enum:event_type"):
+        raise_on_violations(_messages(spark, [json.dumps(good), json.dumps(bad)]))

@@ -169,3 +169,13 @@ def test_backfill_exports_every_row_once(spark, landed):
     assert exported.count() == bronze.count()
     windows = [(r[0], r[1]) for r in job.CheckpointLog(spark, f"{folder}/l").history().orderBy("log_seq").select("last_success_start", "row_count").collect()]
     assert windows == [(m("04:00"), 13), (m("04:05"), 1)]
+
+
+def test_snapshots_read_the_table_as_of_each_window(spark, landed):
+    bronze = to_bronze(landed[0])
+    folder = work_dir(spark, "test-snapshots")
+    job.run_backfill(spark, bronze, f"{folder}/t", f"{folder}/l", windows_per_commit=1)
+    table = job.LakehouseTable(spark, f"{folder}/t")
+    snapshots = [(r["snapshot_id"], r["added_rows"], r["total_rows"]) for r in table.snapshots().orderBy("snapshot_id").collect()]
+    assert snapshots == [(1, 13, 13), (2, 1, 14)]
+    assert table.as_of_snapshot(1).count() == 13 and table.as_of_snapshot(2).count() == 14

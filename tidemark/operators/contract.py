@@ -171,3 +171,20 @@ def publish_rejects(outgoing: DataFrame) -> DataFrame:
     return outgoing.where(_flagged(candidates)).select(
         "event_id", "session_id", "event_type", _codes(candidates).alias("violations")
     )
+
+
+class ContractViolation(ValueError):
+    """Messages break the event contract."""
+
+
+def raise_on_violations(messages: DataFrame, sample: int = 5) -> None:
+    """Stop when any message breaks the contract, as a producer that
+    validates before sending does. The error carries how many messages
+    break it and up to ``sample`` of them; only that sample reaches the
+    driver."""
+    broken = contract_violations(messages)
+    examples = broken.limit(sample).collect()
+    if examples:
+        total = broken.count()
+        shown = "; ".join(f"{r['topic_partition']}/{r['msg_offset']}: {','.join(r['violations'])}" for r in examples)
+        raise ContractViolation(f"{total} messages break the event contract, e.g. {shown}")

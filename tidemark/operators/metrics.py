@@ -21,13 +21,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import minute_of
 
-REVENUE_COLUMNS = ["metric_minute", "paid_event_count", "gross_revenue"]
-CANCELLATION_COLUMNS = [
-    "metric_minute",
-    "created_order_count",
-    "cancelled_order_count",
-    "cancellation_rate",
-]
 FUNNEL_COLUMNS = [
     "metric_minute",
     "page_view_count",
