@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import contract, ingest, publish
+from tidemark.schemas import LANDED_WITH_IDS_SCHEMA
 from tidemark.session import use_utc, work_dir
 from tidemark.sources.tables import read_outgoing, read_topic
 
@@ -25,27 +26,35 @@ def land_topic(messages: DataFrame, raw_target: str, quarantine_target: str) ->
     """Append accepted messages to the raw landing table and refused ones,
     with their reason, to the quarantine table.
 
-    Each message goes to exactly one of the two tables. The two writes
-    classify the messages independently rather than caching the parsed
-    messages, which would hold more than the input itself on the executors.
+    Landed rows keep their message coordinates (``topic_partition``,
+    ``msg_offset``) next to the sixteen raw columns, so every row can be
+    traced to its message; readers of the raw columns ignore them. Each
+    message goes to exactly one of the two tables. The two writes classify
+    the messages independently rather than caching the parsed messages,
+    which would hold more than the input itself on the executors.
     """
     classified = ingest.classify(messages)
-    ingest.landed_rows(classified, with_message_id=False).write.mode("append").parquet(raw_target)
+    ingest.landed_rows(classified).write.mode("append").parquet(raw_target)
     ingest.rejected_messages(classified).write.mode("append").parquet(quarantine_target)
 
 
 def land_messages(spark: SparkSession, tables_dir: str, raw_target: str | None = None) -> DataFrame:
-    """Typed raw rows of the accepted messages, with their message id.
+    """Land the topic as a batch; returns the typed rows landed, with their
+    message coordinates.
 
-    When ``raw_target`` is given the accepted rows are also appended there
-    (and refused ones to ``<raw_target>_quarantine``).
+    Accepted rows are appended to ``raw_target`` and refused ones to
+    ``<raw_target>_quarantine``. Without a target both go to a fresh folder
+    and the result is read back from the written table, so the messages are
+    classified once per write and not a third time for the result.
     """
     use_utc(spark)
     messages = read_topic(spark, tables_dir)
-    if raw_target is None:
-        raw_target = f"{work_dir(spark, 'land-messages')}/raw_events"
-    land_topic(messages, raw_target, f"{raw_target}_quarantine")
-    return ingest.landed_rows(ingest.classify(messages))
+    if raw_target is not None:
+        land_topic(messages, raw_target, f"{raw_target}_quarantine")
+        return ingest.landed_rows(ingest.classify(messages))
+    folder = work_dir(spark, "land-messages")
+    land_topic(messages, f"{folder}/raw_events", f"{folder}/raw_events_quarantine")
+    return spark.read.schema(LANDED_WITH_IDS_SCHEMA).parquet(f"{folder}/raw_events")
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,12 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# Landed rows with the coordinates of the message they came from.
+LANDED_WITH_IDS_SCHEMA = T.StructType(
+    [T.StructField("topic_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())]
+    + RAW_SCHEMA.fields
+)
+
 # Refused messages with the first reason that applies.
 QUARANTINE_SCHEMA = T.StructType(
     [

@@ -7,8 +7,8 @@ messages (Kafka ``maxOffsetsPerTrigger``) or 100 MiB (file
 micro-batch once with the batch landing's projection
 (:mod:`tidemark.operators.ingest`); the classified batch is cached, and the
 trigger limits bound how big that cache can get. The batch then writes
-accepted rows to the raw table and refused ones, with their reason, to the
-quarantine table. Both tables are partitioned by ``load_batch``, the
+accepted rows, with their message coordinates, to the raw table and refused
+ones, with their reason, to the quarantine table. Both tables are partitioned by ``load_batch``, the
 micro-batch id. A batch replayed after a failure overwrites its own
 partition, so with the offsets committed in the checkpoint a restart
 neither loses nor repeats a message.
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import ingest
-from tidemark.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA
+from tidemark.schemas import LANDED_WITH_IDS_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA
 
 # Micro-batch limits of the load: seconds between triggers, messages per
 # batch, bytes per batch.
@@ -74,7 +74,7 @@ def topic_from_kafka(
     )
 
 
-LANDED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
+LANDED_SCHEMA = T.StructType(LANDED_WITH_IDS_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
 QUARANTINED_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
 
 
@@ -112,7 +112,7 @@ def land_batch(batch: DataFrame, epoch: int, raw_path: str, quarantine_path: str
     classified = ingest.classify(batch).persist()
     try:
         outcomes = (
-            (ingest.landed_rows(classified, with_message_id=False), raw_path),
+            (ingest.landed_rows(classified), raw_path),
             (ingest.rejected_messages(classified), quarantine_path),
         )
         for rows, path in outcomes:
