@@ -244,3 +244,36 @@ def test_raise_on_violations_reports_count_and_sample(spark):
     contract.raise_on_violations(_messages(spark, [json.dumps(good)]))
     with pytest.raises(ContractViolation, match="1 messages break the event contract.*enum:event_type"):
         raise_on_violations(_messages(spark, [json.dumps(good), json.dumps(bad)]))
+
+
+def test_publish_then_land_returns_the_same_events(spark, tables_small):
+    from tidemark.operators.publish import publishable, status_of
+    from tidemark.schemas import RAW_COLUMNS
+    from tidemark.sources.tables import read_outgoing
+
+    outgoing = read_outgoing(spark, tables_small).cache()
+    published = publish.publish_messages(outgoing)
+    topic = published.select(
+        F.lit(0).alias("topic_partition"),
+        F.monotonically_increasing_id().alias("msg_offset"),
+        "msg_key",
+        "msg_value",
+        F.lit("shop_events").alias("topic"),
+        F.lit(T0).cast("timestamp_ntz").alias("broker_time"),
+    )
+    classified = ingest.classify(topic).cache()
+    assert ingest.rejected_messages(classified).count() == 0
+    landed = ingest.landed_rows(classified, with_message_id=False)
+    expected = publishable(outgoing).select(
+        *[
+            F.col("price").cast("string").try_cast("decimal(18,2)").alias("price")
+            if c == "price"
+            else status_of(F.col("event_type")).alias("status")
+            if c == "status"
+            else F.col(c)
+            for c in RAW_COLUMNS
+            if c != "raw_payload"
+        ]
+    )
+    got = landed.drop("raw_payload")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
