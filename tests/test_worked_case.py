@@ -179,3 +179,16 @@ def test_snapshots_read_the_table_as_of_each_window(spark, landed):
     snapshots = [(r["snapshot_id"], r["added_rows"], r["total_rows"]) for r in table.snapshots().orderBy("snapshot_id").collect()]
     assert snapshots == [(1, 13, 13), (2, 1, 14)]
     assert table.as_of_snapshot(1).count() == 13 and table.as_of_snapshot(2).count() == 14
+
+
+def test_failed_write_is_noted_and_keeps_the_checkpoint(spark, landed):
+    bronze = to_bronze(landed[0])
+    broken = bronze.withColumn("event_type", F.when(F.col("ingested_at").isNotNull(), F.raise_error(F.lit("disk full"))))
+    folder = work_dir(spark, "test-failure")
+    result = job.run_export(spark, broken, f"{folder}/t", f"{folder}/l")
+    assert result.exit_code == 1 and result.window_start == m("04:01")
+    log = job.CheckpointLog(spark, f"{folder}/l")
+    assert [r["status"] for r in log.history().collect()] == ["FAILED"]
+    assert log.current(ops.EXPORT_KEY) is None
+    retry = job.run_export(spark, bronze, f"{folder}/t", f"{folder}/l")
+    assert (retry.window_start, retry.row_count) == (m("04:01"), 11)

@@ -257,9 +257,21 @@ def run_export(
     except SchemaDriftError as drift:
         return ExportResult("FAILED", start, end, None, 1, str(drift))
     except Exception as error:  # any failure keeps the checkpoint where it was
+        if start is not None:
+            _record_failure(log, key, start, end)
         return ExportResult("FAILED", start, end, None, 1, f"{type(error).__name__}: {error}")
 
 
+def _record_failure(log: CheckpointLog, key: tuple[str, str, str], start: datetime, end: datetime) -> None:
+    """Note a failed attempt in the history for monitoring. FAILED rows never
+    move the checkpoint, so if even this write fails the run is still safe
+    to retry."""
+    try:
+        log.append([(key, start, end, "FAILED", None, _now())])
+    except Exception:  # the run already failed; its retry does not depend on this row
+        pass
+
+
 def run_backfill(
     spark: SparkSession,
     bronze: DataFrame,
