@@ -43,6 +43,8 @@ PERCENT = 80
 #: Shingles that a block of a large group has in its tree, and in its searches.
 TREE_SHINGLES = 200_000
 SEARCH_SHINGLES = 10_000
+PREFIX_BITS = 20
+ALONE = 2047
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -75,23 +77,22 @@ def set_sizes(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
-def set_shingles(documents: DataFrame, width: int = WIDTH, lowest: int | None = None) -> DataFrame:
-    """One row for each shingle of each text: set_key, n_shingles and shingle.
+def set_shingles(documents: DataFrame, width: int = WIDTH, lowest: int = 100) -> DataFrame:
+    """The set of each text as set_key and shingles, an array sorted by hash.
 
-    With ``lowest``, only so many per cent of a set, and one more, those with the
-    lowest hashes.
+    With a lower ``lowest``, the array has only so many per cent of the set, and one more.
     """
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, key, hashes in _sets(batch.column("text"), width):
                 place = np.arange(len(hashes)) - np.repeat(np.cumsum(size) - size, size)
-                sizes = np.repeat(size, size)
-                chosen = place <= sizes * lowest // 100 if lowest else slice(None)
-                columns = [np.repeat(key, size)[chosen], sizes[chosen], hashes[chosen]]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["set_key", "n_shingles", "shingle"])
+                taken = np.minimum(size, size * lowest // 100 + 1)
+                ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
+                arrays = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[place < np.repeat(taken, size)]))
+                yield pa.RecordBatch.from_arrays([pa.array(key), arrays], names=["set_key", "shingles"])
 
-    return documents.select("text").mapInArrow(spell, "set_key long, n_shingles long, shingle long")
+    return documents.select("text").mapInArrow(spell, "set_key long, shingles array<long>")
 
 
 class PrefixTree:
@@ -196,8 +197,8 @@ def _links_in_block(block: pa.Table, percent: int) -> pa.Table:
 def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that join all sets with enough similarity into components.
 
-    ``sets`` has set_key, n_shingles and shingles, an array in the global order,
-    and keys, those of its shingles of which linked sets share one.
+    ``sets`` has set_key, shingles, an array in the global order, and keys, those of
+    its shingles of which linked sets share one.
     """
     rare = sets.select("set_key", F.explode("keys").alias("shingle"))
     leaders = rare.groupBy("shingle").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("last")).where("leader != last")
@@ -250,15 +251,19 @@ def similar_documents(documents: DataFrame, width: int = WIDTH, percent: int = P
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sizes = set_sizes(texts, width).checkpoint()
     spare = 100 - percent
-    lowest = set_shingles(texts, width, spare + spare // 2)
+    lowest = set_shingles(texts, width, spare + spare // 2).select("set_key", F.explode("shingles").alias("shingle"))
     owners = lowest.groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
     alone = owners.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("alone"))
     distinct = sizes.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("text_key").alias("text_key"))
     resembling = distinct.join(alone, "set_key", "left").where(f"coalesce(alone, 0) <= n_shingles * {spare} div 100")
 
-    chosen = texts.join(resembling.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
-    members = set_shingles(chosen, width).checkpoint()
-    sets = _in_common_order(members, spare).checkpoint()
+    wanted = resembling.select("text_key").checkpoint()
+    # Most texts are not wanted. The first bits of the wanted keys, a million values
+    # at most whatever the corpus, keep nearly all of them out of the shuffle.
+    bits = wanted.select(F.shiftright("text_key", 64 - PREFIX_BITS).alias("bits")).distinct()
+    likely = texts.withColumn("bits", F.shiftright("text_key", 64 - PREFIX_BITS)).join(F.broadcast(bits), "bits", "left_semi")
+    chosen = likely.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+    sets = _in_common_order(set_shingles(chosen, width).checkpoint(), spare).checkpoint()
     components = connected_components(link_sets(sets, percent)).toDF("set_key", "component")
     joined = sizes.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
@@ -272,19 +277,20 @@ def similar_documents(documents: DataFrame, width: int = WIDTH, percent: int = P
     )
 
 
-def _in_common_order(members: DataFrame, spare: int) -> DataFrame:
-    """Sets with their shingles as an array, those of most sets first, and the keys
-    among the last ones that another set has too."""
-    counts = members.groupBy("shingle").agg(F.count("*").alias("sets"))
-    ordered = F.sort_array(F.collect_list(F.struct((-F.col("sets")).alias("order"), "shingle")))
-    gathered = members.join(counts, "shingle").groupBy("set_key", "n_shingles").agg(ordered.alias("ordered"))
-    rare = F.expr(f"slice(ordered, -(n_shingles * {spare} div 100 + 1), n_shingles)")
-    return gathered.withColumn("rare", rare).select(
-        "set_key",
-        "n_shingles",
-        F.col("ordered.shingle").alias("shingles"),
-        F.expr("filter(rare, x -> x.order < -1).shingle").alias("keys"),
-    )
+def _in_common_order(sets: DataFrame, spare: int) -> DataFrame:
+    """Sets with their shingles in one global order, and the keys among the last ones.
+
+    The order goes by the number of sets that have a shingle, most first, and then
+    by hash. Both are in one number: 11 bits fall with the logarithm of that number
+    from ``ALONE``, which stands for a single set, and 52 bits are the hash.
+    """
+    members = sets.select("set_key", F.explode("shingles").alias("shingle"))
+    rank = ALONE - F.least(F.lit(ALONE), F.floor(F.log2(F.count("*")) * 40))
+    ranks = members.groupBy("shingle").agg(rank.cast("long").alias("rank"))
+    placed = F.shiftleft("rank", 52).bitwiseOR(F.shiftrightunsigned("shingle", 12))
+    ordered = members.join(ranks, "shingle").groupBy("set_key").agg(F.sort_array(F.collect_list(placed)).alias("shingles"))
+    rare = F.slice("shingles", -(F.expr(f"size(shingles) * {spare} div 100").cast("int") + 1), F.size("shingles"))
+    return ordered.withColumn("keys", F.filter(rare, lambda x: F.shiftright(x, 52) < ALONE))
 
 
 def one_of_each_group(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
