@@ -5,6 +5,8 @@
 * ``warc/*.warc.gz``: a record for each page, each a gzip member of its own. Of
   pages with equal payloads, the one with the smallest id is a response record,
   the others are revisits that refer to it and repeat no payload.
+* ``copies``: payloads that several pages have, with the smallest of their ids
+  (Parquet).
 * ``captures``: where each record lies (Parquet), as the writing tasks report it.
   Files of tasks that were lost or repeated are in no report, so nothing reads them.
 * ``index/*.idx``: the captures sorted by key, in compressed blocks, with a
@@ -175,7 +177,9 @@ def write_archive(pages: DataFrame, path: str, block_entries: int = BLOCK_ENTRIE
     digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
     hashed = pages.select(F.col("page_id").cast("long"), "url", capture_key("url").alias("key"), "html", digest.alias("digest"))
     copies = hashed.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    records = hashed.join(copies, "digest", "left").select("page_id", "url", "key", "html", "first_id", "copies")
+    # As a written table, its size is known: if it is small, no html is shuffled to find copies.
+    copies.write.parquet(f"{path}/copies")
+    records = hashed.join(spark.read.parquet(f"{path}/copies"), "digest", "left").select("page_id", "url", "key", "html", "first_id", "copies")
     records.mapInArrow(_write_records(f"{path}/warc", date), CAPTURE).write.parquet(f"{path}/captures")
     (
         spark.read.parquet(f"{path}/captures")
