@@ -136,8 +136,8 @@ def test_replayed_landing_batch_replaces_itself(spark):
     folder = work_dir(spark, "test-landing")
     messages = topic_frame(spark, worked_messages())
     raw, quarantine = f"{folder}/raw", f"{folder}/quarantine"
-    land_batch(messages, 0, raw, quarantine)
-    land_batch(messages, 0, raw, quarantine)
+    land_batch(messages, 0, raw, quarantine, "a")
+    land_batch(messages, 0, raw, quarantine, "a")
     assert read_landed(spark, raw).count() == 14 and read_quarantined(spark, quarantine).count() == 3
-    land_batch(messages, 1, raw, quarantine)
+    land_batch(messages, 1, raw, quarantine, "a")
     assert read_landed(spark, raw).count() == 28 and read_quarantined(spark, quarantine).count() == 6

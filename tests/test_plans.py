@@ -13,7 +13,7 @@ from datetime import datetime
 
 import pytest
 
-from conftest import data_root
+from table_rows import data_root
 from tidemark.plans import export, layers, messages
 
 
@@ -90,14 +90,3 @@ def test_window_scan_of_stored_bronze_prunes_days(spark):
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "PartitionFilters: [isnotnull(ingest_date" in scan
     assert rows.count() == window_rows(stored.drop("ingest_date"), datetime(2026, 5, 4, 12), datetime(2026, 5, 4, 12, 5)).count()
-
-
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    from tidemark.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores and spread_out.count() == 1000

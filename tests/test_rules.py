@@ -214,28 +214,6 @@ def test_evolved_fields_read_types_exactly(spark):
     assert keys == {"schema_id": 2, "schema_version": 1, "campaign_id": 2, "shipping_city": 1, "voucher_code": 1}
 
 
-def test_cancellation_rate_equals_union_of_zero_padded_series(spark, tables_small):
-    """The single-scan rate table equals the union-all form: created and
-    cancelled counts as two zero-padded series, regrouped by minute."""
-    from tidemark.sources.tables import read_raw
-
-    silver = to_silver(to_bronze(read_raw(spark, tables_small)))
-    minute = F.date_trunc("minute", "event_time").cast("timestamp_ntz").alias("metric_minute")
-    created = silver.where(F.col("event_type") == "order_created").groupBy(minute).agg(
-        F.count(F.lit(1)).alias("created_delta"), F.lit(0).cast("bigint").alias("cancelled_delta")
-    )
-    cancelled = silver.where(F.col("event_type") == "order_cancelled").groupBy(minute).agg(
-        F.lit(0).cast("bigint").alias("created_delta"), F.count(F.lit(1)).alias("cancelled_delta")
-    )
-    regrouped = created.unionByName(cancelled).groupBy("metric_minute").agg(
-        F.sum("created_delta").alias("created_order_count"), F.sum("cancelled_delta").alias("cancelled_order_count")
-    )
-    union_form = regrouped.withColumn(
-        "cancellation_rate", metrics.truncated_rate("cancelled_order_count", "created_order_count")
-    )
-    assert sorted(union_form.collect()) == sorted(metrics.cancellation_rate(silver).collect())
-
-
 def test_raise_on_violations_reports_count_and_sample(spark):
     from tidemark.operators.contract import ContractViolation, raise_on_violations
 

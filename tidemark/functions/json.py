@@ -20,8 +20,20 @@ def string_fields_schema(names) -> T.StructType:
 
 
 def parse_variant(text: str | Column) -> Column:
-    """Parse JSON text to a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(as_column(text))
+    """Parse JSON text to a VARIANT; NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value. So the text is parsed as the first
+    of two array elements, and the second, a hash that the text cannot hold
+    itself, must be found behind it.
+    """
+    t = as_column(text)
+    mark = F.xxhash64(t)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def first_if_whole(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == mark, F.variant_get(parsed, "$[0]", "variant"))
+
+    return F.transform(F.array(pair), first_if_whole)[0]  # names the pair, so it is parsed once
 
 
 def is_json_object(text: str | Column, variant: Column) -> Column:
@@ -31,16 +43,26 @@ def is_json_object(text: str | Column, variant: Column) -> Column:
     or cut-off text, or NULL give false. ``variant`` is the parsed text.
     """
     t = as_column(text)
-    return F.coalesce(
-        variant.isNotNull() & t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$"),
-        F.lit(False),
-    )
+    return F.coalesce(variant.isNotNull() & t.rlike(r"^\s*\{"), F.lit(False))
 
 
 def field_texts(text: str | Column, names) -> Column:
     """Struct of the named top-level fields as text; NULL for a missing key or
-    JSON null. Key names match exactly."""
-    return F.from_json(as_column(text), string_fields_schema(names))
+    JSON null. Key names match exactly, and numbers stay as written.
+
+    The parser passes fractions through a double (``12.50`` becomes ``12.5``), so
+    they are taken from the text again, where it has the same number for that key.
+    """
+    t = as_column(text)
+    parsed = F.from_json(t, string_fields_schema(names))
+
+    def as_written(name: str) -> Column:
+        value = parsed[name]
+        found = F.regexp_extract(t, rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        same = found.try_cast("double") == value.try_cast("double")
+        return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same, found).otherwise(value)
+
+    return F.when(parsed.isNotNull(), F.struct(*[as_written(name).alias(name) for name in names]))
 
 
 def with_variant_kinds(frame: DataFrame, variant: str, fields, prefix: str = "_k_") -> DataFrame:

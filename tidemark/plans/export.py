@@ -32,12 +32,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import export as ops
 from tidemark.operators.normalize import to_bronze
 from tidemark.schemas import CHECKPOINT_LOG_SCHEMA, CHECKPOINT_STATE_COLUMNS, EXPORT_SCHEMA
-from tidemark.session import use_utc, work_dir
+from tidemark.session import exists, use_utc, work_dir
 from tidemark.sources.tables import read_checkpoint_log, read_raw
 
 TARGET_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("window_start", T.TimestampNTZType())])
@@ -66,10 +65,7 @@ class ExportResult:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _now() -> datetime:
@@ -77,6 +73,9 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+STARTED_SCHEMA = "job_name string, source_table string, target_table string, window_start timestamp_ntz, window_end timestamp_ntz"
+
+
 class CheckpointLog:
     """An append-only checkpoint history stored as a Parquet folder.
 
@@ -100,6 +99,19 @@ class CheckpointLog:
         rows = self.state().where(ops.key_filter(key)).limit(1).collect()
         return rows[0] if rows else None
 
+    @property
+    def _started(self) -> str:
+        """Where first windows are noted before they are written; no part of the history."""
+        return f"{self.path}/_started"
+
+    def first_start(self, key: tuple[str, str, str]) -> tuple[datetime, datetime] | None:
+        """The window that the key's first run has begun to write, if any."""
+        row = _read_or_empty(self.spark, self._started, STARTED_SCHEMA).where(ops.key_filter(key)).orderBy("window_end").first()
+        return (row["window_start"], row["window_end"]) if row else None
+
+    def note_first_start(self, key: tuple[str, str, str], start: datetime, end: datetime) -> None:
+        self.spark.createDataFrame([(*key, start, end)], STARTED_SCHEMA).write.mode("append").parquet(self._started)
+
     def next_seq(self) -> int:
         top = self.history().agg(F.max("log_seq").alias("m")).collect()[0]["m"]
         return (top or 0) + 1
@@ -132,12 +144,11 @@ class LakehouseTable:
         The partition column exists only in storage and is left out of the
         comparison.
         """
-        try:
-            found = self.spark.read.parquet(self.path).schema
-        except AnalysisException:
+        if not exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], TARGET_SCHEMA)
             empty.write.mode("append").partitionBy("window_start").parquet(self.path)
             return
+        found = self.spark.read.parquet(self.path).schema
         columns = [(f.name, f.dataType) for f in found.fields if f.name != "window_start"]
         expected = [(f.name, f.dataType) for f in EXPORT_SCHEMA.fields]
         if columns and columns != expected:
@@ -216,7 +227,12 @@ def choose_window(
     if current is not None and current["last_success_end"] is not None:
         start = current["last_success_end"]
         return start, start + width
-    return first_window(bronze, width, as_of)
+    # Without a checkpoint, the window depends on the newest row. A first run that
+    # was cut off has noted its window, which is taken again whatever landed since.
+    window = log.first_start(key)
+    if window is None:
+        window = first_window(bronze, width, as_of)
+    return window
 
 
 def run_export(
@@ -245,6 +261,8 @@ def run_export(
         start, end = choose_window(log, bronze, key, width, as_of)
         if complete_until is not None and end > complete_until:
             return ExportResult("HELD", start, end, None, 0)
+        if log.current(key) is None and log.first_start(key) is None:
+            log.note_first_start(key, start, end)
         rows = ops.window_rows(bronze, start, end).withColumn("window_start", ops.ts_literal(start))
         count = table.write_windows(rows)
         stamp = as_of or _now()

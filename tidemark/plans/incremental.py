@@ -14,11 +14,9 @@ latest-wins (merge on read), so a batch never rewrites history wholesale:
    after the merge. Ids whose row changed give a ``-1`` row for the replaced
    version and a ``+1`` row for the inserted or replacing one. The changes
    are written under ``changes/epoch=<n>`` before anything else moves.
-3. **silver**: the ``+1`` rows are appended to their hours; hours that held
-   ``-1`` rows are rewritten without them (dynamic partition overwrite of
-   those hours only). Reused ids come soon after the original, so these are
-   recent hours. An hour that would be left empty keeps its rows: reads are
-   latest-wins, so a superseded version that stays behind is never seen.
+3. **silver**: the ``+1`` rows are appended to their hours. Nothing stored is
+   rewritten or deleted, so no crash can lose history; reads are latest-wins, so a
+   replaced version is never seen. A full rebuild leaves them out.
 4. **minute counters**: the changes are summed per event-time minute and
    added to the stored ``minute_counts`` table, rewriting only the days they
    touch; a minute left with no silver row disappears. Each counter row
@@ -34,10 +32,11 @@ metric tables are projections of ``minute_counts``; all counters are exact
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.time import minute_of
 from tidemark.operators import metrics
@@ -46,7 +45,7 @@ from tidemark.operators.export import ts_literal
 from tidemark.operators.normalize import to_bronze
 from tidemark.plans.refresh import STORED_SCHEMAS, Warehouse, ingest_hour, write_silver
 from tidemark.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, exists
 
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("metric_minute", T.TimestampNTZType())]
@@ -132,18 +131,18 @@ class IncrementalLayers:
     def counts_path(self) -> str:
         return f"{self.root}/analytics/minute_counts"
 
+    def build(self) -> str:
+        """Name of the last full build. Epochs count within a build."""
+        path = f"{self.root}/build"
+        return self.spark.read.schema("name string").parquet(path).first()["name"] if exists(self.spark, path) else "none"
+
     def changes_path(self, epoch: int) -> str:
-        return f"{self.root}/changes/epoch={epoch}"
+        return f"{self.root}/changes/build={self.build()}/epoch={epoch}"
 
     # Reading the current state.
 
     def _stored(self) -> DataFrame | None:
-        try:
-            stored = self.warehouse.stored("silver_events")
-            stored.schema
-            return stored
-        except AnalysisException:
-            return None
+        return self.warehouse.stored("silver_events") if exists(self.spark, self.silver_path) else None
 
     def silver(self) -> DataFrame:
         """Current silver: the latest stored version of each id."""
@@ -156,10 +155,9 @@ class IncrementalLayers:
         """Stored minute counters, optionally only those of ``days`` (read
         through the ``metric_date`` partition column, so other days are
         pruned)."""
-        try:
-            counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
-        except AnalysisException:
+        if not exists(self.spark, self.counts_path):
             return None
+        counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
         if days is not None:
             counts = counts.where(F.col("metric_date").isin(days))
         return counts.drop("metric_date")
@@ -173,7 +171,13 @@ class IncrementalLayers:
     # Building and updating.
 
     def initialize(self, raw: DataFrame) -> None:
-        """Full build of silver and the minute counters from ``raw``."""
+        """Full build of silver and the minute counters from ``raw``.
+
+        It gets a new name, so changes stored for an earlier build's epochs are
+        never taken for those of later batches.
+        """
+        name = self.spark.createDataFrame([(uuid.uuid4().hex,)], "name string")
+        name.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/build")
         write_silver(self.warehouse, to_silver(to_bronze(raw)))
         counts = minute_counters(self.warehouse.read("silver_events"), F.lit(1))
         self._write_counts(counts.withColumn("applied_epoch", F.lit(-1).cast("bigint")), dynamic=False)
@@ -211,10 +215,8 @@ class IncrementalLayers:
     def _changes(self, batch_silver: DataFrame, epoch: int) -> DataFrame:
         """Signed version changes of this epoch, computed once and stored."""
         path = self.changes_path(epoch)
-        try:
+        if exists(self.spark, f"{path}/_SUCCESS"):  # a write that was cut off leaves a folder without it
             return self.spark.read.schema(CHANGES_SCHEMA).parquet(path)
-        except AnalysisException:
-            pass
         ids = batch_silver.select("event_id")
         old = latest_per_key(self._stored_versions(ids).select(*RAW_COLUMNS))
         new = latest_per_key(old.unionByName(batch_silver))
@@ -238,35 +240,14 @@ class IncrementalLayers:
         return changes
 
     def _merge_silver(self, changes: DataFrame) -> None:
-        """Append the epoch's new versions and drop the versions it replaced.
+        """Append the epoch's new versions.
 
-        Both steps are idempotent: an appended version that is already
-        stored makes an exact copy, which latest-wins reads as one row, and
-        removing an already removed version changes nothing.
+        If a replay appends them again, the exact copies read as one row.
         """
         added = changes.where(F.col("sign") == 1).select(*RAW_COLUMNS)
-        removed = changes.where(F.col("sign") == -1).select(*RAW_COLUMNS)
         added.withColumn("ingest_hour", ingest_hour()).write.mode("append").partitionBy("ingest_hour").parquet(
             self.silver_path
         )
-        hours = [r[0] for r in removed.select(ingest_hour().alias("h")).distinct().collect()]
-        if not hours:
-            return
-        current = self.warehouse.stored("silver_events").where(self._in_hours(hours))
-        # Replaced versions are matched on the whole row, NULL-safe.
-        replaced = removed.select(F.struct(*RAW_COLUMNS).alias("_old")).distinct()
-        kept = (
-            current.withColumn("_row", F.struct(*RAW_COLUMNS))
-            .join(replaced, F.col("_row").eqNullSafe(F.col("_old")), "left_anti")
-            .drop("_row")
-        )
-        # Materialize before overwriting the hours it was read from.
-        kept = kept.checkpoint(eager=True)
-        if kept.isEmpty():
-            return
-        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_hour").parquet(
-            self.silver_path
-        )
 
     def _apply_counts(self, changes: DataFrame, epoch: int) -> None:
         delta = minute_counters(changes, F.col("sign"))

@@ -82,16 +82,19 @@ def violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_messages(
     spark: SparkSession, tables_dir: str, schema_id: int = 1, schema_version: int = 1, target: str | None = None
 ) -> DataFrame:
-    """Keyed JSON messages for the publishable outgoing events.
+    """Publish outgoing events as keyed JSON messages; returns what was written.
 
-    When ``target`` is given the messages are also written there; rejected
-    rows never are.
+    Messages are appended to ``target``, and events that break the contract to
+    ``<target>_quarantine`` with the rules they break. Without a target, both go to
+    a fresh folder.
     """
     use_utc(spark)
-    messages = publish.publish_messages(read_outgoing(spark, tables_dir), schema_id, schema_version)
-    if target is not None:
-        publish.write_messages(messages, target)
-    return messages
+    target = target or f"{work_dir(spark, 'publish')}/messages"
+    events = read_outgoing(spark, tables_dir)
+    messages = publish.publish_messages(events, schema_id, schema_version)
+    publish.write_messages(messages, target)
+    contract.publish_rejects(events).write.mode("append").parquet(f"{target}_quarantine")
+    return spark.read.schema(messages.schema).parquet(target)
 
 
 def publish_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import metrics
-from tidemark.operators.dedup import to_silver
+from tidemark.operators.dedup import latest_per_key, to_silver
 from tidemark.operators.normalize import to_bronze
 from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import checkpoint_root, use_utc, work_dir
@@ -98,7 +98,10 @@ class Warehouse:
         return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.stored(table).drop("ingest_date", "ingest_hour", "metric_date")
+        """The table's rows. Stored silver can hold versions that a later batch
+        replaced, so each event's latest one is picked."""
+        rows = self.stored(table).drop("ingest_date", "ingest_hour", "metric_date")
+        return latest_per_key(rows) if table == "silver_events" else rows
 
 
 def ingest_hour(ts: str = "ingested_at") -> Column:
@@ -154,7 +157,7 @@ def refresh_all(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> Dat
     warehouse = Warehouse(spark, warehouse_root)
     counts = {"bronze_events": write_bronze(warehouse, to_bronze(raw))}
     counts["silver_events"] = write_silver(warehouse, to_silver(warehouse.read("bronze_events")))
-    counts.update(write_gold(warehouse, warehouse.read("silver_events")))
+    counts.update(write_gold(warehouse, warehouse.stored("silver_events")))
     return spark.createDataFrame(list(counts.items()), REFRESH_RESULT)
 
 

@@ -15,11 +15,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every tidemark session relies on: UTC wall-clock times, adaptive
+# Settings every tidemark session relies on: UTC wall-clock times, JSON objects
+# that repeat a key (the last value holds), adaptive
 # execution (partition coalescing and skew-join splitting at runtime) and the
 # Spark UI off for batch runs.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -48,9 +50,17 @@ def build_session(master: str | None = None, app_name: str = "tidemark", **conf:
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, which every time rule assumes."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session to UTC, which every time rule assumes, and let JSON
+    objects repeat a key, as the message reader does."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key) != SESSION_DEFAULTS[key]:
+            spark.conf.set(key, SESSION_DEFAULTS[key])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

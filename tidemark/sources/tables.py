@@ -9,6 +9,7 @@ later reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemark.schemas import (
     CHECKPOINT_LOG_SCHEMA,
@@ -31,18 +32,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has
-    cores (a small file is one split) over all cores.
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Read a Parquet file, or a folder to which part files are added, as a stream.
 
-    Large inputs already arrive in many splits and are returned unchanged,
-    so this adds a round-robin shuffle only where it is small. Filters and
-    column pruning still reach the scan below it.
+    ``max_files`` bounds a micro-batch, or else ``max_bytes`` does.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    # A plain path has to be a folder; a pattern that matches only the path itself can be either.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,7 +54,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in KNOWN_SCHEMAS:
         reader = reader.schema(KNOWN_SCHEMAS[name])
-    return spread(reader.parquet(table_path(tables_dir, name)))
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans.incremental import IncrementalLayers
 from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import use_utc, work_dir
-from tidemark.sources.tables import read_topic
+from tidemark.sources.tables import read_topic, table_path
 from tidemark.streaming import landing
 from tidemark.streaming.layers import raw_from_files, start_bronze_stream, start_layer_stream
 
@@ -21,7 +21,7 @@ def _drain_topic(spark: SparkSession, tables_dir: str):
     use_utc(spark)
     folder = work_dir(spark, "topic-load")
     raw_path, quarantine_path = f"{folder}/raw_events", f"{folder}/raw_events_quarantine"
-    messages = landing.topic_from_files(spark, tables_dir, glob="topic_messages.parquet")
+    messages = landing.topic_from_files(spark, table_path(tables_dir, "topic_messages"))
     load = landing.start_topic_load(messages, raw_path, quarantine_path, f"{folder}/_checkpoint", available_now=True)
     load.wait()
     return load, raw_path, quarantine_path
@@ -43,7 +43,7 @@ def streaming_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze maintained from the landing table read as a stream."""
     use_utc(spark)
     folder = work_dir(spark, "bronze-stream")
-    raw = raw_from_files(spark, tables_dir, glob="raw_shop_events.parquet")
+    raw = raw_from_files(spark, table_path(tables_dir, "raw_shop_events"))
     start_bronze_stream(raw, f"{folder}/bronze_events", f"{folder}/_checkpoint", available_now=True).awaitTermination()
     return spark.read.schema(RAW_SCHEMA).parquet(f"{folder}/bronze_events")
 
@@ -52,7 +52,7 @@ def _drain_layers(spark: SparkSession, tables_dir: str) -> IncrementalLayers:
     use_utc(spark)
     folder = work_dir(spark, "layer-stream")
     layers = IncrementalLayers(spark, folder)
-    raw = raw_from_files(spark, tables_dir, glob="raw_shop_events.parquet")
+    raw = raw_from_files(spark, table_path(tables_dir, "raw_shop_events"))
     start_layer_stream(raw, layers, f"{folder}/_checkpoint", available_now=True).awaitTermination()
     return layers
 

@@ -8,14 +8,16 @@ micro-batch once with the batch landing's projection
 (:mod:`tidemark.operators.ingest`); the classified batch is cached, and the
 trigger limits bound how big that cache can get. The batch then writes
 accepted rows, with their message coordinates, to the raw table and refused
-ones, with their reason, to the quarantine table. Both tables are partitioned by ``load_batch``, the
-micro-batch id. A batch replayed after a failure overwrites its own
-partition, so with the offsets committed in the checkpoint a restart
-neither loses nor repeats a message.
+ones, with their reason, to the quarantine table. Both tables are partitioned
+by ``load_id``, which stands for the checkpoint, and ``load_batch``, the
+micro-batch id. A batch replayed after a failure overwrites its own partition,
+so with the offsets committed in the checkpoint a restart neither loses nor
+repeats a message, and a load with another checkpoint leaves earlier rows alone.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import ingest
 from tidemark.schemas import LANDED_WITH_IDS_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA
+from tidemark.sources.tables import stream_table
 
 # Micro-batch limits of the load: seconds between triggers, messages per
 # batch, bytes per batch.
@@ -34,21 +37,11 @@ MAX_BYTES_PER_BATCH = 100 * 1024 * 1024
 
 
 def topic_from_files(
-    spark: SparkSession,
-    folder: str,
-    glob: str = "*.parquet",
-    max_bytes: int | None = MAX_BYTES_PER_BATCH,
-    max_files: int | None = None,
+    spark: SparkSession, path: str, max_bytes: int | None = MAX_BYTES_PER_BATCH, max_files: int | None = None
 ) -> DataFrame:
-    """Messages arriving as Parquet files in ``folder`` (one column per
-    message field), read as a stream. ``max_files`` replaces the byte limit
-    when given."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    elif max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(folder)
+    """Messages arriving as Parquet (one column per message field) in the file
+    or folder ``path``, read as a stream."""
+    return stream_table(spark, path, TOPIC_SCHEMA, max_bytes, max_files)
 
 
 def topic_from_kafka(
@@ -74,8 +67,9 @@ def topic_from_kafka(
     )
 
 
-LANDED_SCHEMA = T.StructType(LANDED_WITH_IDS_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
-QUARANTINED_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
+LOAD_FIELDS = [T.StructField("load_id", T.StringType()), T.StructField("load_batch", T.LongType())]
+LANDED_SCHEMA = T.StructType(LANDED_WITH_IDS_SCHEMA.fields + LOAD_FIELDS)
+QUARANTINED_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields + LOAD_FIELDS)
 
 
 def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -106,9 +100,9 @@ class TopicLoad:
         return 0 if progress is None else int(progress["batchId"]) + 1
 
 
-def land_batch(batch: DataFrame, epoch: int, raw_path: str, quarantine_path: str) -> None:
-    """Classify one micro-batch once and write both outcomes into the
-    batch's own ``load_batch`` partition (replacing it on a replay)."""
+def land_batch(batch: DataFrame, epoch: int, raw_path: str, quarantine_path: str, load_id: str) -> None:
+    """Classify one micro-batch once and write both outcomes into the batch's
+    own partition of this load (replacing it on a replay)."""
     classified = ingest.classify(batch).persist()
     try:
         outcomes = (
@@ -117,10 +111,11 @@ def land_batch(batch: DataFrame, epoch: int, raw_path: str, quarantine_path: str
         )
         for rows, path in outcomes:
             (
-                rows.withColumn("load_batch", F.lit(epoch).cast("bigint"))
+                rows.withColumn("load_id", F.lit(load_id))
+                .withColumn("load_batch", F.lit(epoch).cast("bigint"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("load_batch")
+                .partitionBy("load_id", "load_batch")
                 .parquet(path)
             )
     finally:
@@ -139,8 +134,10 @@ def start_topic_load(
     """Start the load; ``available_now`` drains what is there and stops,
     otherwise a batch runs every ``trigger_seconds``."""
 
+    load_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_dir).hex
+
     def land(batch: DataFrame, epoch: int) -> None:
-        land_batch(batch, epoch, raw_path, quarantine_path)
+        land_batch(batch, epoch, raw_path, quarantine_path, load_id)
 
     writer = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

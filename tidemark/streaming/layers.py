@@ -21,23 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.normalize import to_bronze
 from tidemark.plans.incremental import IncrementalLayers
 from tidemark.schemas import RAW_SCHEMA
+from tidemark.sources.tables import stream_table
 from tidemark.streaming.landing import MAX_BYTES_PER_BATCH, TRIGGER_SECONDS
 
 
 def raw_from_files(
-    spark: SparkSession,
-    folder: str,
-    glob: str = "*.parquet",
-    max_bytes: int | None = MAX_BYTES_PER_BATCH,
-    max_files: int | None = None,
+    spark: SparkSession, path: str, max_bytes: int | None = MAX_BYTES_PER_BATCH, max_files: int | None = None
 ) -> DataFrame:
-    """Landed raw rows arriving as Parquet files in ``folder``, as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    elif max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(folder)
+    """Landed raw rows arriving as Parquet in the file or folder ``path``, as a stream."""
+    return stream_table(spark, path, RAW_SCHEMA, max_bytes, max_files)
 
 
 def _trigger(writer, available_now: bool, trigger_seconds: int):
