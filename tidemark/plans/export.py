@@ -148,6 +148,8 @@ class LakehouseTable:
             empty = self.spark.createDataFrame([], TARGET_SCHEMA)
             empty.write.mode("append").partitionBy("window_start").parquet(self.path)
             return
+        if not self.read().inputFiles():  # nothing but the empty table written above
+            return
         found = self.spark.read.parquet(self.path).schema
         columns = [(f.name, f.dataType) for f in found.fields if f.name != "window_start"]
         expected = [(f.name, f.dataType) for f in EXPORT_SCHEMA.fields]
