@@ -219,7 +219,7 @@ def match_benchmark(
     Null has no words. Items without words match nothing, an item without an id
     has the id "", and input columns with the name of a result are replaced.
     """
-    made = [*FOUND, *[T.StructField(cleaned, T.StringType())] * bool(cleaned)]
+    made = [*FOUND, *([T.StructField(cleaned, T.StringType())] if cleaned else [])]
     keep = [name for name in (documents.columns if keep is None else keep) if name not in {f.name for f in made}]
     schema = T.StructType([*documents.select(keep).schema, *made])
     sent = documents.sparkSession.sparkContext.broadcast(read_benchmark(items, window))

@@ -188,7 +188,7 @@ def clean_lines(documents: DataFrame, text: str = "text", keep: list[str] | None
     verdict). Null and empty texts have zeros and fail. An input column with the
     name of a result is replaced.
     """
-    made = [T.StructField(cleaned, T.StringType())] * bool(cleaned) + list(VERDICT)
+    made = [*([T.StructField(cleaned, T.StringType())] if cleaned else []), *VERDICT]
     keep = [name for name in (documents.columns if keep is None else keep) if name not in {f.name for f in made}]
     schema = T.StructType([*documents.select(keep).schema, *made])
 
