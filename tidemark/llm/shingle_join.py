@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -258,10 +258,8 @@ def similar_documents(documents: DataFrame, width: int = WIDTH, percent: int = P
     resembling = distinct.join(alone, "set_key", "left").where(f"coalesce(alone, 0) <= n_shingles * {spare} div 100")
 
     wanted = resembling.select("text_key").checkpoint()
-    # Most texts are not wanted. The first bits of the wanted keys, a million values
-    # at most whatever the corpus, keep nearly all of them out of the shuffle.
-    bits = wanted.select(F.shiftright("text_key", 64 - PREFIX_BITS).alias("bits")).distinct()
-    likely = texts.withColumn("bits", F.shiftright("text_key", 64 - PREFIX_BITS)).join(F.broadcast(bits), "bits", "left_semi")
+    # Most texts are not wanted, and their keys' first bits keep them out of the shuffle.
+    likely = texts.join(F.broadcast(_key_bits(wanted)), _bits(F.col("text_key")) == F.col("bits"), "left_semi")
     chosen = likely.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
     sets = _in_common_order(set_shingles(chosen, width).checkpoint(), spare).checkpoint()
     components = connected_components(link_sets(sets, percent)).toDF("set_key", "component")
@@ -299,6 +297,23 @@ def one_of_each_group(documents: DataFrame, width: int = WIDTH, percent: int = P
     Rows that repeat a doc_id and text stay once. Documents without words are no
     copies of each other.
     """
-    firsts = similar_documents(documents, width, percent).where("is_first").select(F.col("doc_id").alias("first_id"), "text_key").distinct()
+    groups = similar_documents(documents, width, percent).select("doc_id", "text_key", "is_first").checkpoint()
+    counted = groups.groupBy("doc_id", "text_key").agg(F.max("is_first").alias("is_first"), F.count("*").alias("rows"))
+    settled = "is_first and rows = 1"
+    firsts = counted.where("is_first").select(F.col("doc_id").alias("first_id"), "text_key")
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return documents.join(firsts, is_first, "left_semi").dropDuplicates(["doc_id", "text"])
+    bits = _key_bits(counted.where(f"not ({settled})"))
+    has_bits = _bits(F.xxhash64("text")) == F.col("bits")
+    # Only texts that begin like the key of a copy have to meet the list of those that stay.
+    unsettled = documents.join(F.broadcast(bits), has_bits, "left_semi")
+    kept = unsettled.join(firsts, is_first, "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(F.broadcast(bits), has_bits, "left_anti").union(kept)
+
+
+def _bits(key: Column) -> Column:
+    return F.shiftright(key, 64 - PREFIX_BITS)
+
+
+def _key_bits(texts: DataFrame) -> DataFrame:
+    """First bits of the texts' keys: a million values at most, whatever the corpus."""
+    return texts.select(_bits(F.col("text_key")).alias("bits")).distinct()
