@@ -19,6 +19,8 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 POINT_BITS = 60
 BUCKET_BITS = 10
+#: Sources whose thresholds are sent to every task, at most.
+BROADCAST_SOURCES = 100_000
 
 
 def n_words(text: str) -> Column:
@@ -113,6 +115,8 @@ def mix_sources(
     points = documents.select(F.col(source).alias("source"), n_words(text).alias("size"), point.alias("point")).checkpoint()
     sizes = points.groupBy("source").agg(F.sum("size").alias("source_size"))
     limits = thresholds(points, source_targets(sizes, weights, max_repeats)).withColumnRenamed("source", "of")
+    if limits.count() <= BROADCAST_SOURCES:  # else documents are shuffled by source, which Spark splits where one is large
+        limits = F.broadcast(limits)
     copies = (F.col("whole") + (point < F.col("edge")).cast("int")).cast("int")
     return documents.join(limits, F.col(source).eqNullSafe(F.col("of"))).select(
         *documents.columns, n_words(text).alias("size"), "source_size", "target", copies.alias("copies")
