@@ -54,6 +54,11 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return latest_per_key(valid).select(*RAW_COLUMNS)
 
 
+def silver_ids(bronze: DataFrame) -> DataFrame:
+    """The event ids that silver holds, each once, without ranking versions."""
+    return bronze.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()).select("event_id").distinct()
+
+
 def tied_versions(bronze: DataFrame) -> DataFrame:
     """Ids whose winner is decided only by the payload and later tie-breaks.
 
@@ -62,35 +67,14 @@ def tied_versions(bronze: DataFrame) -> DataFrame:
     rows are not all identical; ``tied_rows`` counts them (copies included)
     and ``distinct_rows`` the distinct ones.
 
-    Exact copies are folded first by an aggregate over all columns, which
-    combines map-side, so a heavily reused id reaches the later steps as its
-    distinct versions only. The top time pair per id is another partial
-    aggregate, matched back to the versions by a join on id.
+    Like the winner itself, the top rows are picked on both sides of the one
+    shuffle, so only rows that tie in their map task move.
     """
     valid = bronze.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
-    copies = valid.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    top = copies.groupBy("event_id").agg(
-        F.max(F.struct("ingested_at", "event_time")).alias("_top")
-    )
-    top = top.select(
-        "event_id",
-        F.col("_top.ingested_at").alias("top_ingested_at"),
-        F.col("_top.event_time").alias("top_event_time"),
-    )
-    at_top = copies.join(top, "event_id").where(
-        F.col("ingested_at").eqNullSafe(F.col("top_ingested_at"))
-        & (F.col("event_time") == F.col("top_event_time"))
-    )
-    per_id = at_top.groupBy("event_id").agg(
-        F.first("ingested_at").alias("ingested_at"),
-        F.first("event_time").alias("event_time"),
-        F.sum("_copies").alias("tied_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    )
-    return per_id.where(F.col("distinct_rows") > 1).select(
-        "event_id",
-        "ingested_at",
-        "event_time",
-        F.col("tied_rows").cast("bigint").alias("tied_rows"),
-        F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+    newest = Window.partitionBy("event_id").orderBy(F.col("ingested_at").desc_nulls_last(), F.col("event_time").desc_nulls_last())
+    top = valid.withColumn(RANK_COLUMN, F.rank().over(newest)).where(F.col(RANK_COLUMN) == 1)
+    per_id = top.groupBy("event_id", "ingested_at", "event_time").agg(
+        F.count(F.lit(1)).alias("tied_rows"),
+        F.count_distinct(version_struct()).alias("distinct_rows"),
     )
+    return per_id.where(F.col("distinct_rows") > 1)

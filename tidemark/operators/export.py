@@ -11,6 +11,7 @@ functions are pure DataFrame transformations; the job that writes lives in
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,6 +151,45 @@ def uncovered_rows(bronze: DataFrame, windows: DataFrame) -> DataFrame:
     ).drop("bucket")
 
 
+def window_audit(log: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
+    """Each successful window's recorded row count against its source's rows now.
+
+    ``layers`` has the source tables by the name that the history uses. A window
+    without both bounds, or of another source, has no ``source_rows``. Source
+    rows are counted by ingest time first; the counts then meet the windows of
+    their hour, as in :func:`uncovered_rows`.
+    """
+    windows = log.where(F.col("status") == "SUCCESS").select(
+        "log_seq",
+        "job_name",
+        "source_table",
+        "target_table",
+        F.col("last_success_start").alias("window_start"),
+        F.col("last_success_end").alias("window_end"),
+        F.col("row_count").alias("recorded_rows"),
+    )
+    counts = [
+        table.where(F.col("ingested_at").isNotNull())
+        .groupBy(F.lit(name).alias("layer"), F.col("ingested_at").alias("at"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        for name, table in layers.items()
+    ]
+    landed = reduce(DataFrame.unionByName, counts).withColumn("bucket", _hour(F.col("at")))
+    hours = F.sequence(_hour(F.col("window_start")), _hour(F.col("window_end")), F.expr("INTERVAL 1 HOUR"))
+    buckets = windows.where("window_start < window_end").select(
+        "log_seq", F.col("source_table").alias("layer"), "window_start", "window_end", F.explode(hours).alias("bucket")
+    )
+    inside = (F.col("at") >= F.col("window_start")) & (F.col("at") < F.col("window_end"))
+    found = landed.join(buckets, ["layer", "bucket"]).where(inside).groupBy("log_seq").agg(F.sum("n").alias("found"))
+    known = F.col("source_table").isin(*layers) & F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
+    return (
+        windows.join(found, "log_seq", "left")
+        .withColumn("source_rows", F.when(known, F.coalesce("found", F.lit(0))))
+        .drop("found")
+        .withColumn("difference", F.col("source_rows") - F.col("recorded_rows"))
+    )
+
+
 def with_reason(missing: DataFrame, first_start: datetime | None, last_end: datetime | None) -> DataFrame:
     """Label uncovered rows: before every covered time, after it, or in a gap."""
     t = F.col("ingested_at")

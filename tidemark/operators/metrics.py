@@ -125,6 +125,14 @@ def split_minute_metrics(metrics: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def dashboard(tables: dict[str, DataFrame]) -> DataFrame:
+    """The three metric tables side by side, one row per minute found in any."""
+    revenue, cancellation, funnel = (
+        tables[name] for name in ("gold_revenue_per_minute", "gold_order_cancellation_rate", "gold_conversion_funnel")
+    )
+    return funnel.join(revenue, "metric_minute", "full").join(cancellation, "metric_minute", "full")
+
+
 def latest_minutes(metric_table: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest minutes of a metric table, newest first (top-k)."""
     return metric_table.orderBy(F.col("metric_minute").desc()).limit(n)

@@ -24,6 +24,17 @@ FRESHNESS_ERROR_SECONDS = 7200
 
 ACCEPTED_VALUES = {"event_type": EVENT_TYPES, "status": STATUSES}
 
+# Declared checks of each model, as (kind, column).
+COLUMN_CHECKS = {
+    "bronze_events": [
+        ("not_null", "event_id"),
+        ("not_null", "event_time"),
+        ("accepted_values", "event_type"),
+        ("accepted_values", "status"),
+    ],
+    "silver_events": [("not_null", "event_id"), ("unique", "event_id")],
+}
+
 
 def not_null_failures(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Failing rows of the three not-null checks: one row per (row, column)
@@ -66,54 +77,61 @@ def offending_values(bronze: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Pass or fail for each of the six declared column checks.
+def check_names(model: str) -> list[str]:
+    return [f"{kind}_{model}_{column}" for kind, column in COLUMN_CHECKS[model]]
 
-    Bronze nulls come from one global aggregate, the accepted-values checks
-    from the offending-value aggregate, and both silver checks from a single
-    aggregate over silver's per-id counts.
-    """
-    bronze_nulls = bronze.agg(
-        F.count_if(F.col("event_id").isNull()).alias("event_id"),
-        F.count_if(F.col("event_time").isNull()).alias("event_time"),
-    )
-    per_id = silver.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
-    silver_checks = per_id.agg(
-        F.coalesce(F.sum(F.when(F.col("event_id").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.count_if(F.col("event_id").isNotNull() & (F.col("n") > 1)).alias("repeats"),
-    )
-    offending = offending_values(bronze).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("failures")
-    )
 
-    def row(check: str, model: str, column: str, failures: Column, source: DataFrame) -> DataFrame:
-        return source.select(
-            F.lit(check).alias("check_name"),
+def _report(totals: DataFrame, model: str) -> DataFrame:
+    """One row for each column check of a model; ``totals`` has one row with
+    their failure counts as columns ``f0``, ``f1`` and so on."""
+    rows = [
+        F.struct(
+            F.lit(name).alias("check_name"),
             F.lit(model).alias("model"),
             F.lit(column).alias("column_name"),
-            failures.cast("bigint").alias("failures"),
+            F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failures"),
         )
+        for i, (name, (_, column)) in enumerate(zip(check_names(model), COLUMN_CHECKS[model]))
+    ]
+    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
+    return totals.select(F.inline(F.array(*rows))).withColumn("status", status)
 
-    def accepted(column: str) -> DataFrame:
-        # A global aggregate always yields one row, 0 when nothing offends.
-        counted = offending.agg(
-            F.coalesce(F.sum(F.when(F.col("column_name") == column, F.col("failures"))), F.lit(0)).alias("f")
-        )
-        return row(f"accepted_values_bronze_events_{column}", "bronze_events", column, F.col("f"), counted)
 
-    report = (
-        row("not_null_bronze_events_event_id", "bronze_events", "event_id", F.col("event_id"), bronze_nulls)
-        .unionByName(
-            row("not_null_bronze_events_event_time", "bronze_events", "event_time", F.col("event_time"), bronze_nulls)
-        )
-        .unionByName(row("not_null_silver_events_event_id", "silver_events", "event_id", F.col("nulls"), silver_checks))
-        .unionByName(row("unique_silver_events_event_id", "silver_events", "event_id", F.col("repeats"), silver_checks))
-        .unionByName(accepted("event_type"))
-        .unionByName(accepted("status"))
+def bronze_checks(bronze: DataFrame) -> DataFrame:
+    """The four column checks on bronze, from one scan.
+
+    Rows are first counted by their offending type and status. Accepted values
+    count as NULL there, so this leaves few rows to compare.
+    """
+    offending = [
+        F.when(~F.col(column).isin(*accepted), F.col(column)).alias(column) for column, accepted in ACCEPTED_VALUES.items()
+    ]
+    per_value = bronze.select("event_id", "event_time", *offending).groupBy(*ACCEPTED_VALUES).agg(
+        F.count_if(F.col("event_id").isNull()).alias("no_id"),
+        F.count_if(F.col("event_time").isNull()).alias("no_time"),
     )
-    return report.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
+    totals = per_value.agg(
+        F.sum("no_id").alias("f0"),
+        F.sum("no_time").alias("f1"),
+        F.count_distinct("event_type").alias("f2"),
+        F.count_distinct("status").alias("f3"),
+    )
+    return _report(totals, "bronze_events")
+
+
+def silver_checks(silver: DataFrame) -> DataFrame:
+    """The two column checks on silver, from its row counts per id."""
+    per_id = silver.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_id.agg(
+        F.sum(F.when(F.col("event_id").isNull(), F.col("n"))).alias("f0"),
+        F.count_if(F.col("event_id").isNotNull() & (F.col("n") > 1)).alias("f1"),
     )
+    return _report(totals, "silver_events")
+
+
+def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Pass or fail for each of the six declared column checks."""
+    return bronze_checks(bronze).unionByName(silver_checks(silver))
 
 
 def source_freshness(raw: DataFrame, as_of: Column | None = None) -> DataFrame:

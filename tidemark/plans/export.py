@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import export as ops
+from tidemark.operators.dedup import to_silver
 from tidemark.operators.normalize import to_bronze
 from tidemark.schemas import CHECKPOINT_LOG_SCHEMA, CHECKPOINT_STATE_COLUMNS, EXPORT_SCHEMA
 from tidemark.session import exists, use_utc, work_dir
@@ -148,13 +149,20 @@ class LakehouseTable:
             empty = self.spark.createDataFrame([], TARGET_SCHEMA)
             empty.write.mode("append").partitionBy("window_start").parquet(self.path)
             return
-        if not self.read().inputFiles():  # nothing but the empty table written above
-            return
-        found = self.spark.read.parquet(self.path).schema
-        columns = [(f.name, f.dataType) for f in found.fields if f.name != "window_start"]
-        expected = [(f.name, f.dataType) for f in EXPORT_SCHEMA.fields]
-        if columns and columns != expected:
-            raise SchemaDriftError(f"target {self.path} has columns {columns}, expected {expected}")
+        missing, extra, changed = self.drift()
+        if missing or extra or changed:
+            raise SchemaDriftError(f"target {self.path} lacks the columns {missing}, has also {extra} and other types for {changed}")
+
+    def drift(self) -> tuple[list[str], list[str], list[str]]:
+        """Sorted names of the export columns that the target lacks, of its other
+        columns, and of those whose type differs. A target without rows has none."""
+        if not self.read().inputFiles():  # nothing but the empty table that ensure writes
+            return [], [], []
+        schema = self.spark.read.parquet(self.path).schema
+        found = {f.name: f.dataType for f in schema if f.name != "window_start"}
+        wanted = {f.name: f.dataType for f in EXPORT_SCHEMA}
+        changed = [name for name in found.keys() & wanted.keys() if found[name] != wanted[name]]
+        return sorted(wanted.keys() - found.keys()), sorted(found.keys() - wanted.keys()), sorted(changed)
 
     def read(self) -> DataFrame:
         return _read_or_empty(self.spark, self.path, TARGET_SCHEMA)
@@ -252,7 +260,8 @@ def run_export(
     ``complete_until`` holds back a window ending after it, so rows still
     arriving for that window are not skipped: nothing is written and the
     checkpoint stays. Errors are returned as a FAILED result with exit code
-    1, and the checkpoint is left as it was.
+    1, and the checkpoint is left as it was. A target whose columns differ from
+    the export's is REFUSED, also with exit code 1.
     """
     use_utc(spark)
     log = CheckpointLog(spark, log_path)
@@ -275,7 +284,7 @@ def run_export(
         log.append([(key, start, end, "SUCCESS", count, stamp)])
         return ExportResult("SUCCESS", start, end, count, 0)
     except SchemaDriftError as drift:
-        return ExportResult("FAILED", start, end, None, 1, str(drift))
+        return ExportResult("REFUSED", start, end, None, 1, str(drift))
     except Exception as error:  # any failure keeps the checkpoint where it was
         if start is not None:
             _record_failure(log, key, start, end)
@@ -456,6 +465,13 @@ def export_uncovered_rows(
     return ops.with_reason(ops.uncovered_rows(bronze, windows), bounds["a"], bounds["b"])
 
 
+def export_window_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that gained or lost source rows since they were exported."""
+    bronze = _bronze(spark, tables_dir)
+    layers = {"dwh.bronze_events": bronze, "dwh.silver_events": to_silver(bronze)}
+    return ops.window_audit(read_checkpoint_log(spark, tables_dir), layers)
+
+
 # Jobs over a tables folder that write into a fresh folder of their own.
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import browse, evolution, metrics, quality
 from tidemark.operators.dedup import tied_versions as tied_versions_of
-from tidemark.operators.dedup import to_silver
+from tidemark.operators.dedup import silver_ids, to_silver
 from tidemark.operators.normalize import to_bronze
 from tidemark.plans.incremental import restated_minutes as restated_after_cutoff
 from tidemark.session import use_utc
@@ -117,8 +117,7 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     raw = read_raw(spark, tables_dir)
     bronze = to_bronze(raw)
-    silver = to_silver(bronze)
-    minute = metrics.minute_metrics(silver)
+    minute = metrics.minute_metrics(to_silver(bronze))
     gold = minute.agg(
         F.count_if(F.col("order_paid_count") > 0).alias("gold_revenue_per_minute"),
         F.count_if((F.col("created_order_count") + F.col("cancelled_order_count")) > 0).alias(
@@ -147,7 +146,7 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         quality.layer_stats("raw", raw, True)
         .unionByName(quality.layer_stats("bronze", bronze, True))
-        .unionByName(quality.layer_stats("silver", silver, True))
+        .unionByName(quality.layer_stats("silver", silver_ids(bronze), True))
         .unionByName(gold_rows)
     )
 
@@ -156,7 +155,7 @@ def approx_distinct_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame
     use_utc(spark)
     raw = read_raw(spark, tables_dir)
     return quality.approx_layer_ids("raw", raw).unionByName(
-        quality.approx_layer_ids("silver", to_silver(to_bronze(raw)))
+        quality.approx_layer_ids("silver", silver_ids(to_bronze(raw)))
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import metrics
+from tidemark.operators import metrics, quality
 from tidemark.operators.dedup import latest_per_key, to_silver
 from tidemark.operators.normalize import to_bronze
 from tidemark.schemas import RAW_SCHEMA
@@ -176,16 +176,55 @@ def refresh_layers(spark: SparkSession, tables_dir: str, warehouse_root: str | N
     return refresh_all(spark, read_raw(spark, tables_dir), root)
 
 
-def register_catalog(spark: SparkSession, warehouse_root: str) -> None:
+def refresh_checked(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> DataFrame:
+    """Rebuild the layers in order, each only if all checks of those before it passed.
+
+    Returns a row for every model and check: node, kind, status ('built', 'pass',
+    'fail' or 'skipped') and a check's failures. A model that fails a check stays
+    as built; the stored tables of skipped models stay as they were.
+    """
+    use_utc(spark)
+    warehouse = Warehouse(spark, warehouse_root)
+    report: list[tuple] = []
+
+    def check(model: str, checks: DataFrame | None) -> bool:
+        """Note a model and its checks, or that they were skipped (None)."""
+        report.append((model, "model", "skipped" if checks is None else "built", None))
+        if checks is None:
+            report.extend((name, "check", "skipped", None) for name in quality.check_names(model))
+            return False
+        found = checks.select("check_name", F.lit("check"), "status", "failures").collect()
+        report.extend(map(tuple, found))
+        return all(status == "pass" for _, _, status, _ in found)
+
+    write_bronze(warehouse, to_bronze(raw))
+    passed = check("bronze_events", quality.bronze_checks(warehouse.stored("bronze_events")))
+    if passed:
+        write_silver(warehouse, to_silver(warehouse.read("bronze_events")))
+    passed = check("silver_events", quality.silver_checks(warehouse.stored("silver_events")) if passed else None)
+    if passed:
+        write_gold(warehouse, warehouse.stored("silver_events"))
+    report.extend((name, "model", "built" if passed else "skipped", None) for name in GOLD_TABLES)
+    return spark.createDataFrame(report, "node string, kind string, status string, failures bigint")
+
+
+def build_checked_layers(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Checked refresh from the raw table of a tables folder into
+    ``warehouse_root`` (a fresh folder by default)."""
+    return refresh_checked(spark, read_raw(spark, tables_dir), warehouse_root or work_dir(spark, "checked-warehouse"))
+
+
+def register_catalog(spark: SparkSession, warehouse_root: str, prefix: str = "") -> None:
     """Register the stored layers in the session catalog as external tables,
     ``dwh.bronze_events``, ``dwh.silver_events`` and ``analytics.gold_*``,
     creating the two namespaces if absent, so they read with
-    ``spark.read.table``. Existing registrations are left as they are."""
+    ``spark.read.table``. Existing registrations are left as they are; a
+    ``prefix`` of the namespaces keeps several warehouses apart."""
     warehouse = Warehouse(spark, warehouse_root)
     for namespace in ("dwh", "analytics"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{warehouse.root}/{namespace}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{namespace} LOCATION '{warehouse.root}/{namespace}'")
     for table in ("bronze_events", "silver_events", *GOLD_TABLES):
-        namespace = "analytics" if table.startswith("gold_") else "dwh"
+        namespace = prefix + ("analytics" if table.startswith("gold_") else "dwh")
         schema = STORED_SCHEMAS[table]
         partition = schema.fields[-1].name
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

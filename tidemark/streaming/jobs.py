@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import metrics, quality
 from tidemark.plans.incremental import IncrementalLayers
+from tidemark.plans.messages import publish_messages
+from tidemark.plans.refresh import GOLD_TABLES, refresh_all, register_catalog
 from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import use_utc, work_dir
 from tidemark.sources.tables import read_topic, table_path
@@ -17,11 +20,11 @@ from tidemark.streaming import landing
 from tidemark.streaming.layers import raw_from_files, start_bronze_stream, start_layer_stream
 
 
-def _drain_topic(spark: SparkSession, tables_dir: str):
+def _drain_topic(spark: SparkSession, topic_path: str):
     use_utc(spark)
     folder = work_dir(spark, "topic-load")
     raw_path, quarantine_path = f"{folder}/raw_events", f"{folder}/raw_events_quarantine"
-    messages = landing.topic_from_files(spark, table_path(tables_dir, "topic_messages"))
+    messages = landing.topic_from_files(spark, topic_path)
     load = landing.start_topic_load(messages, raw_path, quarantine_path, f"{folder}/_checkpoint", available_now=True)
     load.wait()
     return load, raw_path, quarantine_path
@@ -29,16 +32,44 @@ def _drain_topic(spark: SparkSession, tables_dir: str):
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw landing table after the topic has been loaded as a stream."""
-    _, raw_path, _ = _drain_topic(spark, tables_dir)
+    _, raw_path, _ = _drain_topic(spark, table_path(tables_dir, "topic_messages"))
     return landing.read_landed(spark, raw_path)
 
 
 def stream_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landed and refused, batches committed and messages waiting."""
-    load, raw_path, quarantine_path = _drain_topic(spark, tables_dir)
+    load, raw_path, quarantine_path = _drain_topic(spark, table_path(tables_dir, "topic_messages"))
     return landing.load_stats(spark, load, raw_path, quarantine_path, read_topic(spark, tables_dir))
 
 
+def publish_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the outgoing events to a new topic and load it; returns the raw table."""
+    topic = f"{work_dir(spark, 'publish-to-raw')}/messages"
+    publish_messages(spark, tables_dir, target=topic)
+    _, raw_path, _ = _drain_topic(spark, topic)
+    return landing.read_landed(spark, raw_path)
+
+
+def topic_to_dashboard(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load the topic, refresh all layers from it and return the metrics by minute.
+
+    The column checks and the freshness of the raw table are stored as tables in
+    the warehouse's ``reports`` folder; a failed check removes no rows. In
+    ``warehouse_root`` the layers are registered as ``dwh`` and ``analytics``. By
+    default they go to a fresh folder, with namespaces of its own.
+    """
+    _, raw_path, _ = _drain_topic(spark, table_path(tables_dir, "topic_messages"))
+    raw = landing.read_landed(spark, raw_path)
+    root = warehouse_root or work_dir(spark, "dashboard")
+    prefix = "" if warehouse_root else f"{root.rsplit('/', 1)[1].replace('-', '_')}_"
+    refresh_all(spark, raw, root)
+    register_catalog(spark, root, prefix)
+    events = [spark.read.table(f"{prefix}dwh.{name}") for name in ("bronze_events", "silver_events")]
+    quality.quality_report(*events).write.mode("overwrite").parquet(f"{root}/reports/column_checks")
+    quality.source_freshness(raw).write.mode("overwrite").parquet(f"{root}/reports/source_freshness")
+    return metrics.dashboard({name: spark.read.table(f"{prefix}analytics.{name}").drop("metric_date") for name in GOLD_TABLES})
+
+
 def streaming_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze maintained from the landing table read as a stream."""
     use_utc(spark)
