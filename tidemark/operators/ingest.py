@@ -102,6 +102,16 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(classified: DataFrame) -> DataFrame:
+    """What the landed and the refused rows need, without the parsed message.
+
+    An accepted message's text is left out, since its typed columns replace it.
+    """
+    refused = F.when(F.col("reject_reason").isNotNull(), F.col("msg_value")).alias("msg_value")
+    typed = [f"_typed_{name}" for name in RAW_COLUMNS]
+    return classified.select(*MESSAGE_ID, "msg_key", refused, "reject_reason", *typed)
+
+
 def landed_rows(classified: DataFrame, with_message_id: bool = True) -> DataFrame:
     """Accepted messages as typed raw rows."""
     ids = MESSAGE_ID if with_message_id else []

@@ -29,11 +29,14 @@ def land_topic(messages: DataFrame, raw_target: str, quarantine_target: str) ->
     Landed rows keep their message coordinates (``topic_partition``,
     ``msg_offset``) next to the sixteen raw columns, so every row can be
     traced to its message; readers of the raw columns ignore them. Each
-    message goes to exactly one of the two tables. The two writes classify
-    the messages independently rather than caching the parsed messages,
-    which would hold more than the input itself on the executors.
+    message goes to exactly one of the two tables. Messages are classified
+    once: the outcome is stored in the work folder, and both tables are
+    written from there.
     """
-    classified = ingest.classify(messages)
+    spark = messages.sparkSession
+    stored = f"{work_dir(spark, 'classified')}/messages"
+    ingest.outcomes(ingest.classify(messages)).write.parquet(stored)
+    classified = spark.read.parquet(stored)
     ingest.landed_rows(classified).write.mode("append").parquet(raw_target)
     ingest.rejected_messages(classified).write.mode("append").parquet(quarantine_target)
 
@@ -44,8 +47,7 @@ def land_messages(spark: SparkSession, tables_dir: str, raw_target: str | None =
 
     Accepted rows are appended to ``raw_target`` and refused ones to
     ``<raw_target>_quarantine``. Without a target both go to a fresh folder
-    and the result is read back from the written table, so the messages are
-    classified once per write and not a third time for the result.
+    and the result is read back from the written table.
     """
     use_utc(spark)
     messages = read_topic(spark, tables_dir)
