@@ -83,6 +83,15 @@ def test_near_copies_equal_comparing_all(spark, monkeypatch, seed):
     assert sorted(row["doc_id"] for row in kept.collect()) == [i for i, _, group in want if i == group]
 
 
+def test_short_texts_link_with_copies_of_one_word_more(spark):
+    texts = []
+    for i in range(40):
+        words = " ".join(f"t{i}w{j}" for j in range(8))
+        texts += [words, f"{words} more" if i % 2 else f"more {words}"]
+    found = shingle_join.similar_documents(texts_frame(spark, texts)).select("doc_id", "component_id")
+    assert sorted(map(tuple, found.collect())) == [(i, i - i % 2) for i in range(len(texts))]
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(90, 91), (7, 7)], "a long, b long"))
     found = dict(map(tuple, connected_components(path).collect()))

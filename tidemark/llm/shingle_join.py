@@ -9,7 +9,8 @@ shingles in it. Everything here follows from that:
 1. Texts with equal sets count as one from the start.
 2. A set drops out if too many of its shingles occur in no other set. Looking at
    the lowest-hashed shingles, half more than a set may lack, settles that for
-   nearly all texts that resemble no other.
+   nearly all texts that resemble no other. Extra shingles of a linked set can
+   push shared ones out of its lowest, so the share a set may lack is rounded up.
 3. What is left is put in one global order, common shingles first. Linked sets
    must share one of their last, rarest ones, as many as a set may lack and one
    more. Each such shingle names a leader, the smallest set that has it, and the
@@ -255,7 +256,7 @@ def similar_documents(documents: DataFrame, width: int = WIDTH, percent: int = P
     owners = lowest.groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
     alone = owners.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("alone"))
     distinct = sizes.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("text_key").alias("text_key"))
-    resembling = distinct.join(alone, "set_key", "left").where(f"coalesce(alone, 0) <= n_shingles * {spare} div 100")
+    resembling = distinct.join(alone, "set_key", "left").where(f"coalesce(alone, 0) <= (n_shingles * {spare} + 99) div 100")
 
     wanted = resembling.select("text_key").checkpoint()
     # Most texts are not wanted, and their keys' first bits keep them out of the shuffle.
