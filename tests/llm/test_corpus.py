@@ -216,6 +216,19 @@ def test_page_text_keeps_articles_and_drops_repeated_frames(spark):
     assert (texts[4], texts[5], texts[6]) == ("", "", "plain text")
 
 
+def test_page_text_keeps_what_articles_share(spark):
+    frame = "All rights reserved by the publisher of this site"
+    shared = "As the old gardener said, roses want sun and patience."
+    quoted = "This notice about the flower show was sent to several papers."
+    texts = [f"Story {i} begins here. {shared} Then story {i} ends." for i in range(8)]
+    html = [f"<div>{text}</div><div>{quoted if i < 3 else i}</div><div>{frame}</div>" for i, text in enumerate(texts)]
+    rows = [(i, f"https://a.example/{i}", text) for i, text in enumerate(html)]
+    rows += [(i, f"https://b.example/{i}", f"<div>{texts[0]}</div>") for i in range(8, 12)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{work_dir(spark, 'test-pages')}/x")
+    want = {i: f"{text}\n\n{quoted if i < 3 else i}" for i, text in enumerate(texts)}
+    assert {row["page_id"]: row["text"] for row in found.collect()} == want | {i: texts[0] for i in range(8, 12)}
+
+
 def test_archive_round_trip(spark):
     pages = [(5, "http://b.example/1", "same"), (3, None, "same"), (9, "http://b.example/1", "é"), (7, "x y", None), (8, "", "")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")

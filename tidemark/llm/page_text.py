@@ -4,8 +4,9 @@ Markup settles most of a page: text in an ``article`` or ``main`` element stays,
 text in menus, footers, forms and elements that are named as adverts, notices or
 comments goes. Text that stands elsewhere is open. For this, the pages of a host
 are read as one long stream of words and its suffix array is searched for runs of
-``RUN_WORDS`` words or more that distinct pages repeat. Those are boilerplate and
-are removed; runs that only one page has are kept.
+``RUN_WORDS`` words or more that half of its pages repeat. Those are boilerplate
+if they fill a block or are long, and are removed. Phrases, quotes and passages
+that fewer pages share are kept.
 
 Repeated text inside an article is never removed, since pages quote and copy one
 another. Suffixes matter only as far as ``RUN_WORDS`` words, and equal ones are
@@ -27,6 +28,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import find_words, text_groups, window_hashes
 
 RUN_WORDS = 6
+#: Words of a repeated run that is removed from the middle of a block.
+LONG_RUN_WORDS = 20
+#: Share of a host's pages, and their least number, that repeat its boilerplate.
+PAGE_SHARE = 0.5
+LEAST_PAGES = 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that don't end the line of text they stand in.
@@ -131,8 +137,8 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = [page_blocks(html or "") for html in batch.column("html").to_pylist()]
         texts = pa.array([[text for text, _ in page] for page in pages], pa.list_(pa.string()))
         is_open = pa.array([[still for _, still in page] for page in pages], pa.list_(pa.bool_()))
-        kept = [batch.column(name) for name in ("page_id", "url", "page_key")]
-        yield pa.RecordBatch.from_arrays([*kept, texts, is_open], names=["page_id", "url", "page_key", "blocks", "is_open"])
+        kept = [batch.column(name) for name in ("page_id", "url")]
+        yield pa.RecordBatch.from_arrays([*kept, texts, is_open], names=["page_id", "url", "blocks", "is_open"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +162,11 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
             words = re.findall(r"[^\x20\x09-\x0D]+", text)
             covered = {place + i for place in places or () for i in range(RUN_WORDS)}
-            left.append(" ".join(word for i, word in enumerate(words) if i not in covered))
+            ends = [i for i in range(len(words) + 1) if i == len(words) or i not in covered]
+            for before, end in zip([-1, *ends], ends):
+                if end - before - 1 < min(LONG_RUN_WORDS, len(words)):
+                    covered.difference_update(range(before + 1, end))
+            left.append(" ".join(word for i, word in enumerate(words) if i not in covered) if covered else text)
         yield pa.RecordBatch.from_arrays([batch.column("page_key"), batch.column("block"), pa.array(left, pa.string())], names=["page_key", "block", "left"])
 
 
@@ -166,23 +176,27 @@ def main_text(pages: DataFrame, work_path: str) -> DataFrame:
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined in page order by an empty line. Null, empty and
     textless pages have an empty text. Pages without a host count as one host;
-    pages equal in url and html count as one page, so copies don't make each
+    a host's pages with equal blocks count as one page, so copies don't make each
     other boilerplate. ``work_path`` is a folder that doesn't exist yet, where the
     blocks are kept between the steps.
     """
     spark = pages.sparkSession
-    keyed = pages.select("page_id", "url", F.xxhash64("url", "html").alias("page_key"), "html")
-    kept = ", ".join(f"`{name}` {keyed.schema[name].dataType.simpleString()}" for name in ("page_id", "url", "page_key"))
-    keyed.mapInArrow(_read_pages, f"{kept}, blocks array<string>, is_open array<boolean>").write.parquet(work_path)
+    given = pages.select("page_id", "url", "html")
+    kept = ", ".join(f"`{name}` {given.schema[name].dataType.simpleString()}" for name in ("page_id", "url"))
+    given.mapInArrow(_read_pages, f"{kept}, blocks array<string>, is_open array<boolean>").write.parquet(work_path)
     read = spark.read.parquet(work_path)
     settled = read.where("not array_contains(is_open, true)").select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
 
-    unsettled = read.where("array_contains(is_open, true)")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    blocks = unsettled.select(host.alias("host"), "page_key", F.posexplode(F.arrays_zip("blocks", "is_open")).alias("block", "of"))
+    unsettled = read.where("array_contains(is_open, true)").withColumn("host", host)
+    unsettled = unsettled.withColumn("page_key", F.xxhash64("host", "blocks", "is_open"))
+    blocks = unsettled.select("host", "page_key", F.posexplode(F.arrays_zip("blocks", "is_open")).alias("block", "of"))
     still_open = blocks.where("of.is_open").select("host", "page_key", "block", F.col("of.blocks").alias("text")).distinct()
     suffixes = still_open.mapInArrow(_suffixes, "host string, page_key long, block int, place int, suffix long")
-    repeated = suffixes.groupBy("host", "suffix").agg(F.min("page_key").alias("a"), F.max("page_key").alias("b")).where("a != b")
+    sizes = still_open.select("host", "page_key").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    holders = suffixes.select("host", "suffix", "page_key").distinct().groupBy("host", "suffix").agg(F.count("*").alias("holders"))
+    common = holders.where(F.col("holders") >= LEAST_PAGES).join(sizes, "host")
+    repeated = common.where(F.col("holders") >= PAGE_SHARE * F.col("pages")).select("host", "suffix")
     places = suffixes.join(repeated, ["host", "suffix"]).groupBy("page_key", "block").agg(F.collect_set("place").alias("places"))
     cleaned = still_open.join(places, ["page_key", "block"], "left").mapInArrow(_without_repeats, "page_key long, block int, left string")
     by_page = cleaned.groupBy("page_key").agg(F.map_from_entries(F.collect_list(F.struct("block", "left"))).alias("left"))
