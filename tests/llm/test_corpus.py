@@ -229,6 +229,26 @@ def test_page_text_keeps_what_articles_share(spark):
     assert {row["page_id"]: row["text"] for row in found.collect()} == want | {i: texts[0] for i in range(8, 12)}
 
 
+@pytest.mark.parametrize(
+    ("html", "want"),
+    [
+        ("<div class='has-sidebar'><article>Long text</article><div class='sidebar'>Ad</div></div>", ["Long text"]),
+        ("<div class='sidebar-layout'><div>Long text of it</div><div class='sidebar'>Ad</div></div>", ["Long text of it"]),
+        ("<form id='page'><nav>Menu</nav><article>Long text</article></form>", ["Long text"]),
+        ("<form><div>Long text</div></form><div class='ad'>Buy</div>", ["Long text"]),
+        ("<main><form><p>Long text</form></main>", ["Long text"]),
+        ("<article><h2 id='social-history'>Past</h2><section id='related-work'>Work</section></article>", ["Past", "Work"]),
+        ("<article>Text</article><div class='related'><article>Another, longer one</article></div>", ["Text"]),
+        ("<div>Text</div><div id='comments'><article>A longer comment</article></div>", ["Text"]),
+        ("<article>Long text<div class='ad'>Buy this now, it is cheap</div></article>", ["Long text"]),
+        ("<main><div class='sidebar-layout'><article>Long text</article></div></main>", ["Long text"]),
+        ("<main>Text<section id='comments'>A longer comment</section></main>", ["Text"]),
+    ],
+)
+def test_wrappers_keep_their_text(html, want):
+    assert [text for text, _ in page_text.page_blocks(html)] == want
+
+
 def test_archive_round_trip(spark):
     pages = [(5, "http://b.example/1", "same"), (3, None, "same"), (9, "http://b.example/1", "é"), (7, "x y", None), (8, "", "")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")

@@ -2,7 +2,8 @@
 
 Markup settles most of a page: text in an ``article`` or ``main`` element stays,
 text in menus, footers, forms and elements that are named as adverts, notices or
-comments goes. Text that stands elsewhere is open. For this, the pages of a host
+comments goes. A form or a named element around most of the page is a wrapper
+and doesn't count. Text that stands elsewhere is open. For this, the pages of a host
 are read as one long stream of words and its suffix array is searched for runs of
 ``RUN_WORDS`` words or more that half of its pages repeat. Those are boilerplate
 if they fill a block or are long, and are removed. Phrases, quotes and passages
@@ -17,6 +18,7 @@ task having to hold or sort a host.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,7 +42,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-HIDDEN = frozenset("button canvas datalist dialog form head iframe noscript object script select style svg template textarea title video audio".split())
+HIDDEN = frozenset("button canvas datalist dialog head iframe noscript object script select style svg template textarea title video audio".split())
 FRAME = frozenset("aside footer menu nav".split())
 MAIN = frozenset(("article", "main"))
 FRAME_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -50,6 +52,11 @@ FRAME_NAMES = frozenset(
     "login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that also hold inside a wrapper, as readers' comments can be most of a page.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply".split())
+#: Words that make a name tell of the layout around it, such as has-sidebar.
+LAYOUT_NAMES = frozenset("has no with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _name_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _paragraph_ends = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
@@ -61,15 +68,19 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool]] = []
         self._text: list[str] = []
-        #: Open elements as (tag, whether text is dropped, whether it is main text).
-        self._inside: list[tuple[str, bool, bool]] = [("", False, False)]
+        #: Blocks as (text, whether it is main text, frames around it).
+        self._read: list[tuple[str, bool, tuple[int, ...]]] = []
+        self._frames = 0
+        #: Open elements as (tag, whether text is dropped, whether it is main text,
+        #: numbers of the forms and named elements around it, which may be wrappers).
+        self._inside: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
 
     def _end_block(self) -> None:
         if self._text:
             text = " ".join("".join(self._text).split())
             self._text.clear()
             if text:
-                self.blocks.append((text, not self._inside[-1][2]))
+                self._read.append((text, *self._inside[-1][2:]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -78,13 +89,18 @@ class PageReader(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
-        if tag in _paragraph_ends and any(open_tag == "p" for open_tag, _, _ in self._inside[-8:]):
+        if tag in _paragraph_ends and any(one[0] == "p" for one in self._inside[-8:]):
             self._close("p")
-        _, dropped, main = self._inside[-1]
-        dropped = dropped or tag in HIDDEN or tag in FRAME or tag == "header" and not main or bool(attrs) and _is_frame(tag, attrs)
-        if dropped != self._inside[-1][1]:
+        _, dropped, main, frames = self._inside[-1]
+        names = _frame_names(tag, attrs, main) if attrs else frozenset()
+        dropped = dropped or tag in HIDDEN or tag in FRAME or tag == "header" and not main or bool(attrs) and _is_hidden(attrs)
+        dropped = dropped or not names.isdisjoint(COMMENT_NAMES)
+        if not dropped and (tag == "form" or names):
+            self._frames += 1
+            frames = (*frames, self._frames)
+        if (dropped, frames) != (self._inside[-1][1], self._inside[-1][3]):
             self._end_block()
-        self._inside.append((tag, dropped, main or tag in MAIN))
+        self._inside.append((tag, dropped, main or tag in MAIN, frames))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -93,7 +109,8 @@ class PageReader(HTMLParser):
         """Leave the innermost element of that name with all that is open in it."""
         for place in range(len(self._inside) - 1, 0, -1):
             if self._inside[place][0] == tag:
-                if any(frame[1] for frame in self._inside[place:]) != self._inside[place - 1][1]:
+                inner, outer = self._inside[-1], self._inside[place - 1]
+                if (inner[1], inner[3]) != (outer[1], outer[3]):
                     self._end_block()
                 del self._inside[place:]
                 return
@@ -110,19 +127,42 @@ class PageReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
-
-
-def _is_frame(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element's attributes hide it or name it as no part of the text."""
+        wrappers = self._wrappers()
+        self.blocks = [(text, not main) for text, main, frames in self._read if wrappers.issuperset(frames)]
+
+    def _wrappers(self) -> set[int]:
+        """Frames with more than half of the page's text, if no main text is outside of frames."""
+        if any(main and not frames for _, main, frames in self._read):
+            return set()
+        sizes: Counter[int] = Counter()
+        for text, _, frames in self._read:
+            sizes.update(dict.fromkeys(frames, len(text)))
+        total = sum(len(text) for text, _, _ in self._read)
+        return {frame for frame, size in sizes.items() if 2 * size > total}
+
+
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's attributes hide it or give it a role beside the text."""
     given = dict(attrs)
     if "hidden" in given or given.get("aria-hidden") == "true" or (given.get("role") or "").lower() in FRAME_ROLES:
         return True
-    if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style") or ""):
-        return True
+    return bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style") or ""))
+
+
+def _frame_names(tag: str, attrs: list[tuple[str, str | None]], main: bool) -> frozenset[str]:
+    """Words in an element's class or id that name it as no part of the text.
+
+    The id of a heading, or of a section in main text, repeats its title, unless
+    it names readers' comments.
+    """
     if tag in MAIN or tag in ("body", "html"):
-        return False
-    names = f"{given.get('class') or ''} {given.get('id') or ''}"
-    return not FRAME_NAMES.isdisjoint(part.lower() for part in _name_parts.findall(names))
+        return frozenset()
+    given = dict(attrs)
+    names, ids = (given.get("class") or "").split(), (given.get("id") or "").split()
+    if tag in HEADINGS or main and (tag == "section" or "section" in names):
+        ids = [name for name in ids if name.lower() in COMMENT_NAMES and tag not in HEADINGS]
+    parts = [{part.lower() for part in _name_parts.findall(name)} for name in names + ids]
+    return FRAME_NAMES.intersection(set().union(*(found for found in parts if LAYOUT_NAMES.isdisjoint(found))))
 
 
 def page_blocks(html: str) -> list[tuple[str, bool]]:
