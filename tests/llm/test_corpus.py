@@ -172,6 +172,24 @@ def test_shards_are_gapless_and_grow_by_moving_out(spark):
     assert moved and all(row["grown_shard"] == 4 for row in moved)
 
 
+def test_copies_of_a_record_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "COPIES", 100)
+    rows = [(7, "again and again")] * 2950 + [(None, None)] * 20 + [(i, f"text {i}") for i in range(50)]
+    runs = []
+    for parts in (3, 5):
+        records = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        shuffled = sharding.shuffle_into_shards(records, shards=2, bucket_bytes=1000).collect()
+        runs.append(sorted(map(tuple, shuffled), key=lambda row: row[2:]))
+    assert runs[0] == runs[1]
+    assert sorted(row[:2] for row in runs[0] if row[0] is not None) == sorted(row for row in rows if row[0] is not None)
+    assert len(runs[0]) == len(rows)
+    places = [slot for _, _, shard, slot in runs[0] if shard == runs[0][0][2]]
+    assert places == list(range(len(places)))
+    placed = sharding.into_buckets(records, 2, 24, "doc_id", "text", 0, 1000).where("record.doc_id = 7")
+    copies = [row["count"] for row in placed.groupBy("shard", "bucket").count().collect() if row["count"] > 1]
+    assert sum(copies) >= 2949 and max(copies) < 500
+
+
 def test_model_learns_a_pair_of_terms():
     """Neither word is toxic alone, only both together."""
     import numpy as np

@@ -14,9 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 SHARDS = 16
 #: Bytes of text in a bucket, on average.
 BUCKET_BYTES = 16_000_000
+#: Copies of a record that one row stands for while they are dealt out.
+COPIES = 1000
 
 
 def shard_of(key: str, shards: int) -> Column:
@@ -30,6 +34,28 @@ def text_bytes(text: str) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def into_buckets(records: DataFrame, shards: int, buckets: int, key: str, text: str, seed: int, bucket_bytes: int) -> DataFrame:
+    """Each row as record, with its shard and its bucket in it.
+
+    Rows with equal key and text share a bucket unless they would outgrow it. Then
+    equal rows are counted and numbered, and the number helps to choose the bucket.
+    Equal rows can stand for each other, so a repeated run deals them out alike.
+    """
+    bucket = lambda *of: F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(buckets)).cast("int").alias("bucket")
+    same = F.xxhash64(key, text).alias("same")
+    placed = records.select(F.struct(*records.columns).alias("record"), shard_of(key, shards).alias("shard"), bucket(key, text), same)
+    if buckets > 1:
+        sizes = records.select(same, text_bytes(text).alias("size")).groupBy("same").agg(F.sum("size").alias("size"))
+        large = sizes.where(F.col("size") > bucket_bytes).select("same").checkpoint()
+        if not large.isEmpty():
+            counted = placed.join(F.broadcast(large), "same", "left_semi").groupBy("record", "shard", "same").agg(F.count("*").alias("n"))
+            parts = counted.withColumn("part", F.explode(F.expr(f"sequence(0, (n - 1) div {COPIES})"))).repartition("same", "part")
+            copies = parts.withColumn("copy", F.explode(F.expr(f"sequence(part * {COPIES}, least(n, (part + 1) * {COPIES}) - 1)")))
+            placed = placed.join(F.broadcast(large), "same", "left_anti").select("record", "shard", "bucket")
+            return placed.union(copies.select("record", "shard", bucket("same", "copy")))
+    return placed.select("record", "shard", "bucket")
+
+
 def shuffle_into_shards(
     records: DataFrame,
     shards: int = SHARDS,
@@ -42,16 +68,15 @@ def shuffle_into_shards(
 
     Adds shard and slot, which counts from 0 without gaps in each shard; input
     columns of that name are replaced. The rows come sorted by both within their
-    partition, ready to be written. Records with a null key share a shard. Rows
-    that are equal in all columns share a bucket, which has to hold them.
+    partition, ready to be written. Records with a null key share a shard.
     """
+    checkpoint_root(records.sparkSession)
     records = records.drop("shard", "slot")
     total = records.agg(F.sum(text_bytes(text))).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(buckets)).cast("int")
-    placed = records.select(F.struct(*records.columns).alias("record"), shard_of(key, shards).alias("shard"), bucket.alias("bucket"))
+    placed = into_buckets(records, shards, buckets, key, text, seed, bucket_bytes)
 
-    counts = records.select(shard_of(key, shards).alias("shard"), bucket.alias("bucket")).groupBy("shard", "bucket").count()
+    counts = placed.groupBy("shard", "bucket").count()
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
 
