@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import benchmark_overlap as overlap
 from tidemark.llm import line_quality as quality
-from tidemark.llm import language_profiles, mixing, page_text, sharding, shingle_join, toxicity, web_archive
+from tidemark.llm import language_profiles, mixing, page_text, passage_quality, sharding, shingle_join, toxicity, web_archive
+from tidemark.llm import token_alignment
 from tidemark.llm import token_counts as tokens
 from tidemark.session import work_dir
 
@@ -42,6 +43,19 @@ def token_counts(spark: SparkSession, tables: str, tokenizer_dir: str | None = N
         return tokens.token_counts(read(spark, tables, "documents"), file.read())
 
 
+def aligned_tokens(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece tokenizer cut the same documents.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by
+    default it is the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as first, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second:
+        files = first.read(), second.read()
+    found = token_alignment.align_tokens(read(spark, tables, "documents"), *files, f"{work_dir(spark, 'alignment')}/blocks", digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return overlap.benchmark_overlap(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
@@ -71,6 +85,11 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return toxicity.document_toxicity(read(spark, tables, "documents"), read(spark, tables, "labels"))
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of each document."""
+    return passage_quality.document_quality(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Article text of each web page."""
     return page_text.page_texts(read(spark, tables, "pages"), f"{work_dir(spark, 'pages')}/blocks")
