@@ -53,6 +53,8 @@ def test_recording_is_an_upsert_and_idempotent(spark):
     assert sorted(first.collect()) == sorted(second.collect())
     state = {tuple(r)[:3]: tuple(r)[3:] for r in first.collect()}
     assert state[KEY] == (m(25), m(30), "SUCCESS", 4, m(31)) and len(state) == 3
+    failed = job.record_checkpoint(spark, f"{folder}/log", KEY, m(30), m(35), None, "FAILED", as_of=m(36))
+    assert sorted(failed.collect()) == sorted(first.collect())
     fresh = ("new_job", "a", "b")
     added = {tuple(r)[:3] for r in job.record_checkpoint(spark, f"{folder}/log", fresh, m(0), m(5), 0, as_of=m(6)).collect()}
     assert fresh in added and len(added) == 4

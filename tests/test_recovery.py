@@ -54,6 +54,25 @@ def test_numbers_stay_as_written(spark):
     assert tuple(row) == ("12.50", "1e7", "1234567890123456.78", "12.50")
 
 
+@pytest.mark.parametrize(
+    ("text", "price"),
+    [
+        ('{"meta":{"price":12.50},"price":12.5}', "12.5"),
+        ('{"price":12.50,"meta":{"price":12.5}}', "12.50"),
+        ('{"note":":1.50","price": -0.10e3}', "-0.10e3"),
+        ('{"price":{"net":1.50,"all":[2.50]}}', '{"net":1.50,"all":[2.5]}'),
+        ('{"price":0.0001}', "0.0001"),
+        ('{"price":12345678.5}', "12345678.5"),
+        ('{"price":49.0}', "49.0"),
+        ('{"price":"{\\"a\\": 1.50}","x":1.50}', '{"a": 1.50}'),
+        ('{"price":false}', "false"),
+    ],
+)
+def test_fields_come_from_the_top_level(spark, text, price):
+    found = spark.createDataFrame([(text,)], "t string").select(field_texts("t", ["price"]).alias("f")).first()
+    assert found["f"]["price"] == price
+
+
 @pytest.mark.parametrize("job", [jobs.stream_ingest, jobs.streaming_bronze, jobs.streaming_silver, jobs.stream_late_corrections])
 def test_streams_read_tables_in_part_files(spark, job):
     tables = os.path.join(data_root(), "sf0.001")

@@ -46,23 +46,43 @@ def is_json_object(text: str | Column, variant: Column) -> Column:
     return F.coalesce(variant.isNotNull() & t.rlike(r"^\s*\{"), F.lit(False))
 
 
+#: A number behind a colon, with all that stands before it since the last such
+#: number. Strings are passed over as a whole, so text in them never counts, and
+#: no part of the pattern can go back, so long messages take one pass.
+NUMBER_VALUE = r'\G((?>[^":]++|"(?>[^"\\]++|\\.)*+"|:(?!\s*-?[0-9]))*+:\s*)(-?[0-9][0-9.eE+-]*+)'
+#: A number that the parser may write differently: all but plain integers of up to 15
+#: digits and short fractions, which end in a zero only if it is their one decimal.
+UNUSUAL_NUMBER = (
+    r":\s*(?=-?[0-9])(?!(?:0|-?[1-9][0-9]{0,14}|-?(?:0\.(?!00)|[1-9][0-9]{0,6}\.)(?:0|[0-9]{0,7}[1-9]))(?![0-9.eE]))"
+)
+#: Marks a number that was put in quotes (the control character "unit separator").
+NUMBER_MARK = "\x1f"
+
+
 def field_texts(text: str | Column, names) -> Column:
     """Struct of the named top-level fields as text; NULL for a missing key or
     JSON null. Key names match exactly, and numbers stay as written.
 
-    The parser passes fractions through a double (``12.50`` becomes ``12.5``), so
-    they are taken from the text again, where it has the same number for that key.
+    The parser passes fractions through a double (``12.50`` becomes ``12.5``). Where that
+    can change a number, all are put in quotes before it reads the text, at every
+    depth alike, and their mark is taken off again.
     """
     t = as_column(text)
-    parsed = F.from_json(t, string_fields_schema(names))
+    quoted = F.when(t.rlike(UNUSUAL_NUMBER), F.regexp_replace(t, NUMBER_VALUE, r'$1"\\u001f$2"')).otherwise(t)
+    parsed = F.from_json(quoted, string_fields_schema(names))
+
+    def as_written(value: Column) -> Column:
+        in_object = F.regexp_replace(value, r'"\\u001[fF](-?[0-9][0-9.eE+-]*)"', "$1")
+        return (
+            F.when(value.startswith(NUMBER_MARK), F.substring(value, 2, 2**31 - 1))
+            .when(F.substring(value, 1, 1).isin("{", "[") & value.contains('"\\u001'), in_object)
+            .otherwise(value)
+        )
 
-    def as_written(name: str) -> Column:
-        value = parsed[name]
-        found = F.regexp_extract(t, rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-        same = found.try_cast("double") == value.try_cast("double")
-        return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same, found).otherwise(value)
+    def unmarked(fields: Column) -> Column:
+        return F.when(fields.isNotNull(), F.struct(*[as_written(fields[name]).alias(name) for name in names]))
 
-    return F.when(parsed.isNotNull(), F.struct(*[as_written(name).alias(name) for name in names]))
+    return F.transform(F.array(parsed), unmarked)[0]  # names the fields, so the text is parsed once
 
 
 def with_variant_kinds(frame: DataFrame, variant: str, fields, prefix: str = "_k_") -> DataFrame:

@@ -178,17 +178,6 @@ def high_water_mark(bronze: DataFrame) -> DataFrame:
     )
 
 
-def layer_stats(layer: str, table: DataFrame, with_ids: bool) -> DataFrame:
-    """One row: the layer name, its row count and (for event layers) its
-    exact number of distinct non-null event ids."""
-    distinct = F.count_distinct("event_id") if with_ids else F.lit(None)
-    return table.agg(
-        F.lit(layer).alias("layer"),
-        F.count(F.lit(1)).alias("row_count"),
-        distinct.cast("bigint").alias("distinct_event_ids"),
-    )
-
-
 def approx_layer_ids(layer: str, table: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct non-null ids.
 

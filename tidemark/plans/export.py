@@ -404,12 +404,14 @@ def record_checkpoint(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Record a finished run (append to the history) and return the state
-    afterwards: the record for its key, every other key as before. Recording
-    the same record twice gives the same state."""
+    afterwards. A successful run becomes its key's checkpoint; a failed one changes
+    none. Recording the same record twice gives the same state."""
     log = CheckpointLog(spark, log_path)
     before = log.history()
     stamp = as_of or _now()
     log.append([(key, start, end, status, row_count, stamp)])
+    if status != "SUCCESS":
+        return ops.checkpoint_state(before)
     record = spark.createDataFrame(
         [(*key, start, end, status, row_count, stamp)],
         T.StructType([f for f in CHECKPOINT_LOG_SCHEMA.fields if f.name in CHECKPOINT_STATE_COLUMNS]),

@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import minute_of
 from tidemark.operators import browse, evolution, metrics, quality
 from tidemark.operators.dedup import tied_versions as tied_versions_of
-from tidemark.operators.dedup import silver_ids, to_silver
+from tidemark.operators.dedup import silver_ids, to_silver, version_struct
 from tidemark.operators.normalize import to_bronze
 from tidemark.plans.incremental import restated_minutes as restated_after_cutoff
 from tidemark.session import use_utc
@@ -112,43 +113,45 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and distinct ids per layer; the gold counts come from one
-    per-minute aggregate over silver."""
+    """Rows and distinct ids per layer.
+
+    Raw is read once: rows are summed up by id, which also finds the version that
+    silver keeps, then by that version's minute, and then in total.
+    """
     use_utc(spark)
-    raw = read_raw(spark, tables_dir)
-    bronze = to_bronze(raw)
-    minute = metrics.minute_metrics(to_silver(bronze))
-    gold = minute.agg(
-        F.count_if(F.col("order_paid_count") > 0).alias("gold_revenue_per_minute"),
-        F.count_if((F.col("created_order_count") + F.col("cancelled_order_count")) > 0).alias(
-            "gold_order_cancellation_rate"
-        ),
-        F.count(F.lit(1)).alias("gold_conversion_funnel"),
+    bronze = to_bronze(read_raw(spark, tables_dir))
+    valid = F.col("event_id").isNotNull() & F.col("event_time").isNotNull()
+    ids = bronze.groupBy("event_id").agg(F.count(F.lit(1)).alias("rows"), F.max(F.when(valid, version_struct())).alias("kept"))
+    minutes = ids.groupBy(minute_of("kept.event_time").alias("minute")).agg(
+        F.sum("rows").alias("rows"),
+        F.count("event_id").alias("ids"),
+        F.count("kept").alias("silver"),
+        F.count_if(F.col("kept.event_type") == "order_paid").alias("paid"),
+        F.count_if(F.col("kept.event_type").isin("order_created", "order_cancelled")).alias("orders"),
     )
-    gold_rows = gold.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("layer"),
-                        F.col(name).cast("bigint").alias("row_count"),
-                        F.lit(None).cast("bigint").alias("distinct_event_ids"),
-                    )
-                    for name in (
-                        "gold_revenue_per_minute",
-                        "gold_order_cancellation_rate",
-                        "gold_conversion_funnel",
-                    )
-                ]
-            )
-        )
-    )
-    return (
-        quality.layer_stats("raw", raw, True)
-        .unionByName(quality.layer_stats("bronze", bronze, True))
-        .unionByName(quality.layer_stats("silver", silver_ids(bronze), True))
-        .unionByName(gold_rows)
+    total = minutes.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("ids"), F.lit(0)).alias("ids"),
+        F.coalesce(F.sum("silver"), F.lit(0)).alias("silver"),
+        *[F.count_if(F.col(name) > 0).alias(f"{name}_minutes") for name in ("paid", "orders", "silver")],
     )
+    counts = {
+        "raw": ("rows", "ids"),
+        "bronze": ("rows", "ids"),
+        "silver": ("silver", "silver"),
+        "gold_revenue_per_minute": ("paid_minutes", None),
+        "gold_order_cancellation_rate": ("orders_minutes", None),
+        "gold_conversion_funnel": ("silver_minutes", None),
+    }
+    lines = [
+        F.struct(
+            F.lit(layer).alias("layer"),
+            F.col(rows).cast("bigint").alias("row_count"),
+            (F.col(distinct) if distinct else F.lit(None)).cast("bigint").alias("distinct_event_ids"),
+        )
+        for layer, (rows, distinct) in counts.items()
+    ]
+    return total.select(F.inline(F.array(*lines)))
 
 
 def approx_distinct_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

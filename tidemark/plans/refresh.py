@@ -13,6 +13,8 @@ Storage choices made for scale:
 * silver is partitioned by ingest hour, so an incremental merge appends
   new versions and rewrites only the hours that held superseded ones
   (reused ids come soon after the original, so those are recent hours);
+* readers find the layers by name: views that a refresh switches to its tables
+  once all of them are written;
 * the three metric tables come from one per-minute aggregate over silver,
   which is materialized once (in the shared checkpoint folder) and split.
 
@@ -131,6 +133,30 @@ def _write(frame: DataFrame, path: str, partition_by: list[str] | None = None, d
     return int(observed.get.get("rows", 0))
 
 
+def namespace_of(table: str, prefix: str = "") -> str:
+    return prefix + ("analytics" if table.startswith("gold_") else "dwh")
+
+
+def publish_layers(spark: SparkSession, warehouse_root: str, prefix: str = "") -> None:
+    """Let readers find the stored layers by name: ``dwh.bronze_events``,
+    ``dwh.silver_events`` and ``analytics.gold_*``.
+
+    The names are views without the storage partitions. Each is replaced in one step,
+    so readers see the earlier tables until then. A ``prefix`` of the namespaces,
+    which are created if absent, keeps several warehouses apart.
+    """
+    warehouse = Warehouse(spark, warehouse_root)
+    for table, schema in STORED_SCHEMAS.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace_of(table, prefix)}")
+        path = warehouse.path(table)
+        if not warehouse.stored(table).inputFiles():
+            # A partitioned write of no rows leaves no file to read the columns from.
+            path = f"{path}/_no_rows"
+            spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path)
+        columns = ", ".join(f"`{field.name}`" for field in schema.fields[:-1])
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace_of(table, prefix)}.{table} AS SELECT {columns} FROM parquet.`{path}`")
+
+
 def write_bronze(warehouse: Warehouse, bronze: DataFrame) -> int:
     return _write(bronze.withColumn("ingest_date", F.to_date("ingested_at")), warehouse.path("bronze_events"), ["ingest_date"])
 
@@ -150,14 +176,19 @@ def write_gold(warehouse: Warehouse, silver: DataFrame) -> dict[str, int]:
     return counts
 
 
-def refresh_all(spark: SparkSession, raw: DataFrame, warehouse_root: str) -> DataFrame:
-    """Rebuild bronze, silver and the three metric tables; return the row
-    count of each written table."""
+def refresh_all(spark: SparkSession, raw: DataFrame, warehouse_root: str, prefix: str = "") -> DataFrame:
+    """Rebuild bronze, silver and the three metric tables, and then let their names
+    lead to them (:func:`publish_layers`); return the row count of each written table.
+
+    With a new ``warehouse_root`` the present tables stay in use until the build is
+    complete, and for good if it breaks off.
+    """
     use_utc(spark)
     warehouse = Warehouse(spark, warehouse_root)
     counts = {"bronze_events": write_bronze(warehouse, to_bronze(raw))}
     counts["silver_events"] = write_silver(warehouse, to_silver(warehouse.read("bronze_events")))
     counts.update(write_gold(warehouse, warehouse.stored("silver_events")))
+    publish_layers(spark, warehouse_root, prefix)
     return spark.createDataFrame(list(counts.items()), REFRESH_RESULT)
 
 
@@ -212,24 +243,3 @@ def build_checked_layers(spark: SparkSession, tables_dir: str, warehouse_root: s
     """Checked refresh from the raw table of a tables folder into
     ``warehouse_root`` (a fresh folder by default)."""
     return refresh_checked(spark, read_raw(spark, tables_dir), warehouse_root or work_dir(spark, "checked-warehouse"))
-
-
-def register_catalog(spark: SparkSession, warehouse_root: str, prefix: str = "") -> None:
-    """Register the stored layers in the session catalog as external tables,
-    ``dwh.bronze_events``, ``dwh.silver_events`` and ``analytics.gold_*``,
-    creating the two namespaces if absent, so they read with
-    ``spark.read.table``. Existing registrations are left as they are; a
-    ``prefix`` of the namespaces keeps several warehouses apart."""
-    warehouse = Warehouse(spark, warehouse_root)
-    for namespace in ("dwh", "analytics"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{namespace} LOCATION '{warehouse.root}/{namespace}'")
-    for table in ("bronze_events", "silver_events", *GOLD_TABLES):
-        namespace = prefix + ("analytics" if table.startswith("gold_") else "dwh")
-        schema = STORED_SCHEMAS[table]
-        partition = schema.fields[-1].name
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({columns}) USING parquet "
-            f"PARTITIONED BY ({partition}) LOCATION '{warehouse.path(table)}'"
-        )
-        spark.sql(f"MSCK REPAIR TABLE {namespace}.{table}")

@@ -7,12 +7,15 @@ maintains once the stream has stopped.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import metrics, quality
 from tidemark.plans.incremental import IncrementalLayers
 from tidemark.plans.messages import publish_messages
-from tidemark.plans.refresh import GOLD_TABLES, refresh_all, register_catalog
+from tidemark.plans.refresh import GOLD_TABLES, refresh_all
 from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import use_utc, work_dir
 from tidemark.sources.tables import read_topic, table_path
@@ -38,8 +41,56 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landed and refused, batches committed and messages waiting."""
-    load, raw_path, quarantine_path = _drain_topic(spark, table_path(tables_dir, "topic_messages"))
-    return landing.load_stats(spark, load, raw_path, quarantine_path, read_topic(spark, tables_dir))
+    _, raw_path, _ = _drain_topic(spark, table_path(tables_dir, "topic_messages"))
+    return landing.load_stats(spark, raw_path, read_topic(spark, tables_dir))
+
+
+def stream_batch_log(spark: SparkSession, tables_dir: str, max_rows: int = landing.MAX_MESSAGES_PER_BATCH) -> DataFrame:
+    """Load the topic in micro-batches of at most ``max_rows`` messages; returns what
+    each took from each partition."""
+    use_utc(spark)
+    folder = work_dir(spark, "limited-load")
+    paths = f"{folder}/raw_events", f"{folder}/raw_events_quarantine"
+    landing.start_limited_load(read_topic(spark, tables_dir), *paths, f"{folder}/_checkpoint", max_rows).wait()
+    counts = ("topic_partition", "first_offset", "last_offset", "loaded_rows", "rejected_rows")
+    return landing.read_batch_log(spark, paths[0]).select(F.col("load_batch").alias("batch_no"), *counts)
+
+
+def scheduled_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic in hourly runs, each continuing the one before; returns what every
+    run took from each partition.
+
+    A run loads all messages that arrived before its full hour. There is one for each
+    hour in which messages arrived, and a last one an hour later, which finds nothing.
+    """
+    use_utc(spark)
+    topic = read_topic(spark, tables_dir)
+    folder = work_dir(spark, "hourly-loads")
+    paths = f"{folder}/raw_events", f"{folder}/raw_events_quarantine"
+    hour = F.date_trunc("hour", F.col("broker_time")).cast("timestamp_ntz") + F.expr("interval 1 hour")
+    times = sorted(row[0] for row in topic.select(hour).distinct().collect())  # a row an hour
+    runs, batches = [], 0
+    for time in [*times, *(last + timedelta(hours=1) for last in times[-1:])]:
+        arrived = topic.where(F.col("broker_time") < F.lit(time).cast("timestamp_ntz"))
+        landing.start_limited_load(arrived, *paths, f"{folder}/_checkpoint").wait()
+        log = landing.read_batch_log(spark, paths[0])
+        after = log.agg(F.max("load_batch")).first()[0] + 1
+        runs.append((time, batches, after))
+        batches = after
+    runs = spark.createDataFrame(runs, "run_time timestamp_ntz, first_batch bigint, next_batch bigint")
+    of_run = (F.col("load_batch") >= F.col("first_batch")) & (F.col("load_batch") < F.col("next_batch"))
+    every = topic.select("topic_partition").distinct().join(F.broadcast(runs)).join(log, "topic_partition", "left")
+    so_far = F.col("load_batch") < F.col("next_batch")
+
+    def total(condition, value):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("bigint")
+
+    return every.groupBy("run_time", "topic_partition").agg(
+        total(of_run, F.col("loaded_rows")).alias("loaded_rows"),
+        total(of_run, F.col("rejected_rows")).alias("rejected_rows"),
+        total(so_far, F.col("loaded_rows") + F.col("rejected_rows")).alias("total_rows"),
+        F.max(F.when(so_far, F.col("last_offset"))).alias("last_offset"),
+    )
 
 
 def publish_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,20 +105,18 @@ def topic_to_dashboard(spark: SparkSession, tables_dir: str, warehouse_root: str
     """Load the topic, refresh all layers from it and return the metrics by minute.
 
     The column checks and the freshness of the raw table are stored as tables in
-    the warehouse's ``reports`` folder; a failed check removes no rows. In
-    ``warehouse_root`` the layers are registered as ``dwh`` and ``analytics``. By
-    default they go to a fresh folder, with namespaces of its own.
+    the warehouse's ``reports`` folder; a failed check removes no rows. The warehouse
+    is ``warehouse_root``, by default a fresh folder, and its layers are then found in
+    the namespaces ``dwh`` and ``analytics``.
     """
     _, raw_path, _ = _drain_topic(spark, table_path(tables_dir, "topic_messages"))
     raw = landing.read_landed(spark, raw_path)
     root = warehouse_root or work_dir(spark, "dashboard")
-    prefix = "" if warehouse_root else f"{root.rsplit('/', 1)[1].replace('-', '_')}_"
     refresh_all(spark, raw, root)
-    register_catalog(spark, root, prefix)
-    events = [spark.read.table(f"{prefix}dwh.{name}") for name in ("bronze_events", "silver_events")]
+    events = [spark.read.table(f"dwh.{name}") for name in ("bronze_events", "silver_events")]
     quality.quality_report(*events).write.mode("overwrite").parquet(f"{root}/reports/column_checks")
     quality.source_freshness(raw).write.mode("overwrite").parquet(f"{root}/reports/source_freshness")
-    return metrics.dashboard({name: spark.read.table(f"{prefix}analytics.{name}").drop("metric_date") for name in GOLD_TABLES})
+    return metrics.dashboard({name: spark.read.table(f"analytics.{name}") for name in GOLD_TABLES})
 
 
 def streaming_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
