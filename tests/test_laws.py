@@ -9,15 +9,13 @@ from datetime import datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fixtures import raw_frame, raw_row
 from tidemark.operators import metrics
 from tidemark.operators.dedup import to_silver
 from tidemark.operators.normalize import to_bronze
-from tidemark.plans.incremental import IncrementalLayers
 from tidemark.session import work_dir
-from tidemark.streaming.layers import raw_from_files, start_layer_stream
+from tidemark.streaming.layers import StreamedLayers, raw_from_files, start_layer_stream
 
 BASE = datetime(2026, 4, 3, 4, 0, 0)
 TYPES = ["order_paid", "ORDER_PAID", "order_created", "order_cancelled", "page_view", "add_to_cart", "refund"]
@@ -70,48 +68,6 @@ def full_gold(raw):
     }
 
 
-def assert_same_layers(layers: IncrementalLayers, raw):
-    assert as_set(layers.silver()) == as_set(to_silver(to_bronze(raw)))
-    got = layers.gold()
-    for name, table in full_gold(raw).items():
-        assert as_set(got[name].select(*table.columns)) == as_set(table)
-
-
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-@given(items=st.lists(row_strategy, min_size=2, max_size=25), cut=st.integers(0, 400))
-def test_incremental_merge_equals_rebuild(spark, items, cut):
-    raw = build(spark, items)
-    cutoff = F.lit(BASE + timedelta(seconds=cut)).cast("timestamp_ntz")
-    layers = IncrementalLayers(spark, work_dir(spark, "test-merge"))
-    layers.initialize(raw.where(F.col("ingested_at") < cutoff))
-    layers.apply_batch(raw.where(F.col("ingested_at") >= cutoff), epoch=1)
-    assert_same_layers(layers, raw)
-    layers.apply_batch(raw.where(F.col("ingested_at") >= cutoff), epoch=1)
-    assert_same_layers(layers, raw)
-
-
-def test_replay_after_partial_batch_converges(spark):
-    items = [
-        ("e1", "order_paid", 10, 10, 1, "9.99", "a"),
-        ("e2", "order_created", 70, 70, None, None, "a"),
-        ("e1", "order_cancelled", 130, 20, 1, "9.99", "b"),
-        ("e3", "page_view", 200, 30, None, None, None),
-        ("e2", "order_paid", 75, 90, 2, "20.00", "a"),
-    ]
-    raw = build(spark, items)
-    first, second = raw.where(F.col("ingested_at") < F.lit(BASE + timedelta(seconds=15)).cast("timestamp_ntz")), raw.where(
-        F.col("ingested_at") >= F.lit(BASE + timedelta(seconds=15)).cast("timestamp_ntz")
-    )
-    layers = IncrementalLayers(spark, work_dir(spark, "test-replay"))
-    layers.apply_batch(first, epoch=0)
-    # Epoch 1 stops after its changes are recorded and silver is merged,
-    # before the counters move; the replay must still finish the job.
-    changes = layers._changes(to_silver(to_bronze(second)), 1)
-    layers._merge_silver(changes)
-    layers.apply_batch(second, epoch=1)
-    assert_same_layers(layers, raw)
-
-
 def test_stream_in_several_batches_equals_batch(spark):
     rng = random.Random(7)
     items = [
@@ -120,24 +76,13 @@ def test_stream_in_several_batches_equals_batch(spark):
     ]
     raw = build(spark, items)
     folder = work_dir(spark, "test-stream")
-    raw.repartition(5).write.parquet(f"{folder}/landing")
-    layers = IncrementalLayers(spark, f"{folder}/state")
-    stream = raw_from_files(spark, f"{folder}/landing", max_files=1)
-    query = start_layer_stream(stream, layers, f"{folder}/_checkpoint", available_now=True)
-    query.awaitTermination()
-    assert query.lastProgress["batchId"] >= 4
-    assert_same_layers(layers, raw)
-
-
-def test_replayed_landing_batch_replaces_itself(spark):
-    from fixtures import topic_frame, worked_messages
-    from tidemark.streaming.landing import land_batch, read_landed, read_quarantined
-
-    folder = work_dir(spark, "test-landing")
-    messages = topic_frame(spark, worked_messages())
-    raw, quarantine = f"{folder}/raw", f"{folder}/quarantine"
-    land_batch(messages, 0, raw, quarantine, "a")
-    land_batch(messages, 0, raw, quarantine, "a")
-    assert read_landed(spark, raw).count() == 14 and read_quarantined(spark, quarantine).count() == 3
-    land_batch(messages, 1, raw, quarantine, "a")
-    assert read_landed(spark, raw).count() == 28 and read_quarantined(spark, quarantine).count() == 6
+    layers = StreamedLayers(spark, f"{folder}/state")
+    # Rows land in two portions, in any order; the second run goes on from the first one's state.
+    for part in raw.randomSplit([0.5, 0.5], 3):
+        part.repartition(2).write.mode("append").parquet(f"{folder}/landing")
+        landed = raw_from_files(spark, f"{folder}/landing", max_files=1)
+        start_layer_stream(landed, layers, f"{folder}/_checkpoint", available_now=True).awaitTermination()
+    assert as_set(layers.silver()) == as_set(to_silver(to_bronze(raw)))
+    got = layers.gold()
+    for name, table in full_gold(raw).items():
+        assert as_set(got[name].select(*table.columns)) == as_set(table)

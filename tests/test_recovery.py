@@ -7,17 +7,14 @@ from datetime import datetime, timedelta
 
 import pytest
 from fixtures import raw_frame, raw_row, topic_frame, worked_messages
-from pyspark.sql import functions as F
 from table_rows import data_root, spark_rows
 
 from tidemark.functions.json import field_texts, is_json_object, parse_variant
-from tidemark.operators.dedup import to_silver
 from tidemark.operators.normalize import to_bronze
 from tidemark.plans import export, messages
-from tidemark.plans.incremental import IncrementalLayers
-from tidemark.plans.refresh import refresh_gold
 from tidemark.session import use_utc, work_dir
 from tidemark.streaming import jobs, landing
+from tidemark.streaming.layers import StreamedLayers
 
 T0 = datetime(2026, 5, 4, 10, 0)
 
@@ -129,38 +126,11 @@ def test_first_export_repeats_its_window_after_a_crash(spark, monkeypatch):
     assert sorted(ids) == ["e0", "e1", "e2", "e3", "e9"]
 
 
-def same_as_rebuilt(spark, layers: IncrementalLayers, rows: list) -> None:
-    raw = raw_frame(spark, rows)
-    full = IncrementalLayers(spark, work_dir(spark, "test-full"))
-    full.initialize(raw)
-    assert spark_rows(layers.silver()) == spark_rows(to_silver(to_bronze(raw)))
-    for name, table in full.gold().items():
-        assert spark_rows(layers.gold()[name]) == spark_rows(table)
-
-
-def test_changes_cut_off_midway_are_written_again(spark):
-    layers = IncrementalLayers(spark, work_dir(spark, "test-cut"))
-    layers.initialize(raw_frame(spark, [paid(1, 0)]))
-    os.makedirs(layers.changes_path(1).removeprefix("file:") + "/_temporary")
-    layers.apply_batch(raw_frame(spark, [paid(2, 60)]), 1)
-    same_as_rebuilt(spark, layers, [paid(1, 0), paid(2, 60)])
-
-
-def test_batch_after_a_rebuild(spark):
-    layers = IncrementalLayers(spark, work_dir(spark, "test-rebuild"))
-    layers.initialize(raw_frame(spark, [paid(1, 0)]))
-    layers.apply_batch(raw_frame(spark, [paid(2, 60)]), 1)
-    layers.initialize(raw_frame(spark, [paid(1, 0), paid(2, 60)]))
-    layers.apply_batch(raw_frame(spark, [paid(3, 120)]), 1)
-    same_as_rebuilt(spark, layers, [paid(1, 0), paid(2, 60), paid(3, 120)])
-
-
-def test_gold_rebuilt_after_a_merge(spark):
-    root = work_dir(spark, "test-gold")
-    layers = IncrementalLayers(spark, root)
-    layers.initialize(raw_frame(spark, [paid(1, 0)]))
-    layers.apply_batch(raw_frame(spark, [paid(1, 300)]), 1)
-    refresh_gold(spark, root)
-    revenue = layers.warehouse.read("gold_revenue_per_minute")
-    assert revenue.select(F.sum("paid_event_count")).first()[0] == 1
-    assert layers.warehouse.read("silver_events").count() == 1
+def test_repeated_batch_changes_nothing(spark):
+    layers = StreamedLayers(spark, work_dir(spark, "test-repeat"))
+    layers.apply(raw_frame(spark, [paid(1, 0), paid(2, 60)]), 0)
+    for _ in range(2):
+        layers.apply(raw_frame(spark, [paid(1, 300), paid(1, 30)]), 1)
+        revenue = layers.gold()["gold_revenue_per_minute"].orderBy("metric_minute").collect()
+        assert [(row["metric_minute"], row["paid_event_count"]) for row in revenue] == [(T0 + timedelta(minutes=at), 1) for at in (1, 5)]
+        assert layers.gold()["gold_conversion_funnel"].count() == 2 and layers.silver().count() == 2

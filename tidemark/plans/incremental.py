@@ -1,286 +1,14 @@
-"""Incremental maintenance of silver and the per-minute metrics.
-
-Instead of rebuilding from all history, a batch of newly landed rows is
-merged into stored silver with latest-wins, and the per-minute counters are
-corrected by the batch's effect only.
-
-Silver is stored as a version store partitioned by ingest hour and read
-latest-wins (merge on read), so a batch never rewrites history wholesale:
-
-1. **lookup**: the batch is deduplicated; the stored ``event_id`` column
-   (one narrow column) is semi-joined with the batch ids to find the hours
-   that hold them, and only those hours are read in full.
-2. **changes**: each batch id's stored winner is paired with its winner
-   after the merge. Ids whose row changed give a ``-1`` row for the replaced
-   version and a ``+1`` row for the inserted or replacing one. The changes
-   are written under ``changes/epoch=<n>`` before anything else moves.
-3. **silver**: the ``+1`` rows are appended to their hours. Nothing stored is
-   rewritten or deleted, so no crash can lose history; reads are latest-wins, so a
-   replaced version is never seen. A full rebuild leaves them out.
-4. **minute counters**: the changes are summed per event-time minute and
-   added to the stored ``minute_counts`` table, rewriting only the days they
-   touch; a minute left with no silver row disappears. Each counter row
-   carries the epoch that last changed it, so a replayed epoch skips rows it
-   already updated.
-
-Every step is idempotent, so a batch that fails anywhere can be rerun with
-the same epoch and the tables converge to the same state: the property a
-streaming ``foreachBatch`` sink needs for exactly-once results. The three
-metric tables are projections of ``minute_counts``; all counters are exact
-(integers and decimals), so the result equals a full rebuild.
-"""
+"""Which metric minutes a batch of newly landed rows changes."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.time import minute_of
 from tidemark.operators import metrics
-from tidemark.operators.dedup import latest_per_key, to_silver, version_struct
+from tidemark.operators.dedup import version_struct
 from tidemark.operators.export import ts_literal
 from tidemark.operators.normalize import to_bronze
-from tidemark.plans.refresh import STORED_SCHEMAS, Warehouse, ingest_hour, write_silver
-from tidemark.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tidemark.session import checkpoint_root, exists
-
-COUNTS_SCHEMA = T.StructType(
-    [T.StructField("metric_minute", T.TimestampNTZType())]
-    + [
-        T.StructField(name, T.DecimalType(38, 2) if name == "gross_revenue" else T.LongType())
-        for name in (
-            "order_paid_count",
-            "gross_revenue",
-            "created_order_count",
-            "cancelled_order_count",
-            "page_view_count",
-            "add_to_cart_count",
-            "checkout_started_count",
-            "silver_rows",
-        )
-    ]
-    + [T.StructField("applied_epoch", T.LongType()), T.StructField("metric_date", T.DateType())]
-)
-CHANGES_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType())] + RAW_SCHEMA.fields)
-
-COUNTER_COLUMNS = [
-    "order_paid_count",
-    "gross_revenue",
-    "created_order_count",
-    "cancelled_order_count",
-    "page_view_count",
-    "add_to_cart_count",
-    "checkout_started_count",
-    "silver_rows",
-]
-
-
-def _counters(sign: Column) -> list[Column]:
-    """Signed contributions of one silver row to each per-minute counter."""
-    kind = F.col("event_type")
-
-    def one(condition: Column) -> Column:
-        return F.when(condition, sign).otherwise(F.lit(0)).cast("bigint")
-
-    return [
-        one(kind == "order_paid").alias("order_paid_count"),
-        F.when(kind == "order_paid", metrics.line_revenue() * sign)
-        .otherwise(F.lit(0))
-        .cast("decimal(38,2)")
-        .alias("gross_revenue"),
-        one(kind == "order_created").alias("created_order_count"),
-        one(kind == "order_cancelled").alias("cancelled_order_count"),
-        one(kind == "page_view").alias("page_view_count"),
-        one(kind == "add_to_cart").alias("add_to_cart_count"),
-        one(kind == "checkout_started").alias("checkout_started_count"),
-        sign.cast("bigint").alias("silver_rows"),
-    ]
-
-
-def minute_counters(rows: DataFrame, sign: Column) -> DataFrame:
-    """Sum signed counters per event-time minute (a partial aggregate)."""
-    signed = rows.select(minute_of("event_time").alias("metric_minute"), *_counters(sign))
-    return signed.groupBy("metric_minute").agg(
-        *[F.sum(c).cast("decimal(38,2)" if c == "gross_revenue" else "bigint").alias(c) for c in COUNTER_COLUMNS]
-    )
-
-
-def gold_views(counts: DataFrame) -> dict[str, DataFrame]:
-    """The three metric tables as projections of the minute counters."""
-    base = counts.where(F.col("silver_rows") > 0)
-    return metrics.split_minute_metrics(base)
-
-
-class IncrementalLayers:
-    """Silver and per-minute counters kept current batch by batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.warehouse = Warehouse(spark, self.root)
-        checkpoint_root(spark)
-
-    @property
-    def silver_path(self) -> str:
-        return self.warehouse.path("silver_events")
-
-    @property
-    def counts_path(self) -> str:
-        return f"{self.root}/analytics/minute_counts"
-
-    def build(self) -> str:
-        """Name of the last full build. Epochs count within a build."""
-        path = f"{self.root}/build"
-        return self.spark.read.schema("name string").parquet(path).first()["name"] if exists(self.spark, path) else "none"
-
-    def changes_path(self, epoch: int) -> str:
-        return f"{self.root}/changes/build={self.build()}/epoch={epoch}"
-
-    # Reading the current state.
-
-    def _stored(self) -> DataFrame | None:
-        return self.warehouse.stored("silver_events") if exists(self.spark, self.silver_path) else None
-
-    def silver(self) -> DataFrame:
-        """Current silver: the latest stored version of each id."""
-        stored = self._stored()
-        if stored is None:
-            return to_silver(self.spark.createDataFrame([], RAW_SCHEMA))
-        return latest_per_key(stored.select(*RAW_COLUMNS))
-
-    def minute_counts(self, days: list | None = None) -> DataFrame | None:
-        """Stored minute counters, optionally only those of ``days`` (read
-        through the ``metric_date`` partition column, so other days are
-        pruned)."""
-        if not exists(self.spark, self.counts_path):
-            return None
-        counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
-        if days is not None:
-            counts = counts.where(F.col("metric_date").isin(days))
-        return counts.drop("metric_date")
-
-    def gold(self) -> dict[str, DataFrame]:
-        counts = self.minute_counts()
-        if counts is None:
-            counts = minute_counters(self.silver(), F.lit(1)).withColumn("applied_epoch", F.lit(-1).cast("bigint"))
-        return gold_views(counts.drop("applied_epoch"))
-
-    # Building and updating.
-
-    def initialize(self, raw: DataFrame) -> None:
-        """Full build of silver and the minute counters from ``raw``.
-
-        It gets a new name, so changes stored for an earlier build's epochs are
-        never taken for those of later batches.
-        """
-        name = self.spark.createDataFrame([(uuid.uuid4().hex,)], "name string")
-        name.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/build")
-        write_silver(self.warehouse, to_silver(to_bronze(raw)))
-        counts = minute_counters(self.warehouse.read("silver_events"), F.lit(1))
-        self._write_counts(counts.withColumn("applied_epoch", F.lit(-1).cast("bigint")), dynamic=False)
-
-    def _write_counts(self, counts: DataFrame, dynamic: bool) -> None:
-        writer = counts.withColumn("metric_date", F.to_date("metric_minute")).write.mode("overwrite")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("metric_date").parquet(self.counts_path)
-
-    def _hours_of(self, ids: DataFrame) -> list:
-        """Hours holding stored versions of ``ids``, found from the id column
-        alone (the join's other side is the small batch)."""
-        stored = self._stored()
-        if stored is None:
-            return []
-        keys = stored.select("event_id", "ingest_hour").join(ids, "event_id", "left_semi")
-        return [r[0] for r in keys.select("ingest_hour").distinct().collect()]
-
-    def _in_hours(self, hours: list) -> Column:
-        known = [h for h in hours if h is not None]
-        condition = F.col("ingest_hour").isin(known) if known else F.lit(False)
-        if len(known) < len(hours):
-            condition = condition | F.col("ingest_hour").isNull()
-        return condition
-
-    def _stored_versions(self, ids: DataFrame) -> DataFrame:
-        """Stored rows of ``ids`` with their hour, reading only the hours that
-        hold them (partition pruning)."""
-        hours = self._hours_of(ids)
-        if not hours:
-            return self.spark.createDataFrame([], STORED_SCHEMAS["silver_events"])
-        return self.warehouse.stored("silver_events").where(self._in_hours(hours)).join(ids, "event_id", "left_semi")
-
-    def _changes(self, batch_silver: DataFrame, epoch: int) -> DataFrame:
-        """Signed version changes of this epoch, computed once and stored."""
-        path = self.changes_path(epoch)
-        if exists(self.spark, f"{path}/_SUCCESS"):  # a write that was cut off leaves a folder without it
-            return self.spark.read.schema(CHANGES_SCHEMA).parquet(path)
-        ids = batch_silver.select("event_id")
-        old = latest_per_key(self._stored_versions(ids).select(*RAW_COLUMNS))
-        new = latest_per_key(old.unionByName(batch_silver))
-        o = old.select("event_id", F.struct(*RAW_COLUMNS).alias("o"))
-        n = new.select("event_id", F.struct(*RAW_COLUMNS).alias("n"))
-        paired = o.join(n, "event_id", "full_outer").where(~F.col("o").eqNullSafe(F.col("n")))
-        removed = paired.where(F.col("o").isNotNull()).select(F.lit(-1).alias("sign"), "o.*")
-        added = paired.where(F.col("n").isNotNull()).select(F.lit(1).alias("sign"), "n.*")
-        removed.unionByName(added).select(*CHANGES_SCHEMA.names).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(CHANGES_SCHEMA).parquet(path)
-
-    def apply_batch(self, batch_raw: DataFrame, epoch: int) -> DataFrame:
-        """Merge a batch of raw rows; returns the stored signed changes."""
-        batch_silver = to_silver(to_bronze(batch_raw)).persist()
-        try:
-            changes = self._changes(batch_silver, epoch)
-            self._merge_silver(changes)
-            self._apply_counts(changes, epoch)
-        finally:
-            batch_silver.unpersist()
-        return changes
-
-    def _merge_silver(self, changes: DataFrame) -> None:
-        """Append the epoch's new versions.
-
-        If a replay appends them again, the exact copies read as one row.
-        """
-        added = changes.where(F.col("sign") == 1).select(*RAW_COLUMNS)
-        added.withColumn("ingest_hour", ingest_hour()).write.mode("append").partitionBy("ingest_hour").parquet(
-            self.silver_path
-        )
-
-    def _apply_counts(self, changes: DataFrame, epoch: int) -> None:
-        delta = minute_counters(changes, F.col("sign"))
-        days = [r[0] for r in delta.select(F.to_date("metric_minute")).distinct().collect()]
-        if not days:
-            return
-        current = self.minute_counts(days)
-        if current is None:
-            current = delta.limit(0).withColumn("applied_epoch", F.lit(-1).cast("bigint"))
-        # A row already updated by this epoch (a replay) takes no delta.
-        joined = current.alias("c").join(delta.alias("d"), "metric_minute", "full_outer")
-        fresh = F.col("c.applied_epoch").isNull() | (F.col("c.applied_epoch") < epoch)
-        has_delta = F.col("d.silver_rows").isNotNull()
-        columns = []
-        for name in COUNTER_COLUMNS:
-            zero = F.lit(0).cast("decimal(38,2)" if name == "gross_revenue" else "bigint")
-            base = F.coalesce(F.col(f"c.{name}"), zero)
-            step = F.when(fresh, F.coalesce(F.col(f"d.{name}"), zero)).otherwise(zero)
-            columns.append((base + step).cast("decimal(38,2)" if name == "gross_revenue" else "bigint").alias(name))
-        epoch_col = F.when(has_delta & fresh, F.lit(epoch)).otherwise(F.col("c.applied_epoch")).cast("bigint")
-        updated = joined.select("metric_minute", *columns, epoch_col.alias("applied_epoch")).where(
-            F.col("silver_rows") > 0
-        )
-        updated = updated.checkpoint(eager=True)
-        remaining = {r[0] for r in updated.select(F.to_date("metric_minute")).distinct().collect()}
-        vanished = [d for d in days if d not in remaining]
-        if vanished:
-            # Dynamic overwrite only replaces days that still have rows, so
-            # days left empty are removed by rewriting the table without them.
-            kept = self.minute_counts().where(~F.to_date("metric_minute").isin(vanished)).checkpoint(eager=True)
-            self._write_counts(kept, dynamic=False)
-        if remaining:
-            self._write_counts(updated, dynamic=True)
 
 
 def restated_minutes(raw: DataFrame, cutoff) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import metrics, quality
-from tidemark.operators.dedup import latest_per_key, to_silver
+from tidemark.operators.dedup import to_silver
 from tidemark.operators.normalize import to_bronze
 from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import checkpoint_root, use_utc, work_dir
@@ -100,10 +100,8 @@ class Warehouse:
         return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows. Stored silver can hold versions that a later batch
-        replaced, so each event's latest one is picked."""
-        rows = self.stored(table).drop("ingest_date", "ingest_hour", "metric_date")
-        return latest_per_key(rows) if table == "silver_events" else rows
+        """The table's rows."""
+        return self.stored(table).drop("ingest_date", "ingest_hour", "metric_date")
 
 
 def ingest_hour(ts: str = "ingested_at") -> Column:

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import metrics, quality
-from tidemark.plans.incremental import IncrementalLayers
 from tidemark.plans.messages import publish_messages
 from tidemark.plans.refresh import GOLD_TABLES, refresh_all
 from tidemark.schemas import RAW_SCHEMA
 from tidemark.session import use_utc, work_dir
 from tidemark.sources.tables import read_topic, table_path
 from tidemark.streaming import landing
-from tidemark.streaming.layers import raw_from_files, start_bronze_stream, start_layer_stream
+from tidemark.streaming.layers import StreamedLayers, raw_from_files, start_bronze_stream, start_layer_stream
 
 
 def _drain_topic(spark: SparkSession, topic_path: str):
@@ -128,10 +127,10 @@ def streaming_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(f"{folder}/bronze_events")
 
 
-def _drain_layers(spark: SparkSession, tables_dir: str) -> IncrementalLayers:
+def _drain_layers(spark: SparkSession, tables_dir: str) -> StreamedLayers:
     use_utc(spark)
     folder = work_dir(spark, "layer-stream")
-    layers = IncrementalLayers(spark, folder)
+    layers = StreamedLayers(spark, folder)
     raw = raw_from_files(spark, table_path(tables_dir, "raw_shop_events"))
     start_layer_stream(raw, layers, f"{folder}/_checkpoint", available_now=True).awaitTermination()
     return layers

@@ -1,26 +1,33 @@
 """Streaming versions of the layers over the landing table.
 
-Bronze is a projection, so it streams straight into a file sink (exactly
-once per row across restarts). Silver and the per-minute metrics need
-latest-wins over all history, which Structured Streaming's stateful
-operators cannot express without a watermark (``row_number`` is refused on
-a stream, and a first-wins dedup would keep the wrong version). So they run
-in ``foreachBatch``: each micro-batch is merged into stored silver and the
-minute counters are corrected by its effect, with the idempotent steps of
-:class:`tidemark.plans.incremental.IncrementalLayers`. No watermark is
-used: a row is never dropped for lateness, however old its event time, and
-a minute shown earlier may change or disappear when a later version of one
-of its events arrives.
+Bronze is a projection, so it streams straight into a file sink (exactly once per row
+across restarts).
+
+Silver and the metric tables follow the latest version of each event over all history,
+so they are kept by ``foreachBatch``. A micro-batch finds the stored versions of its
+ids and stores the versions that win against them, and what this adds to or takes from
+each minute's counters. Both tables only grow, by a partition for each micro-batch, and
+a batch looks only at partitions before its own. One that is repeated after a failure
+therefore finds the same and overwrites its own partition, wherever it was cut off.
+
+No watermark is used: a row is never dropped for lateness, however old its event time,
+and a minute shown earlier may change or disappear when a later version of one of its
+events arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.time import minute_of
+from tidemark.operators import metrics
+from tidemark.operators.dedup import latest_per_key, to_silver, version_struct
 from tidemark.operators.normalize import to_bronze
-from tidemark.plans.incremental import IncrementalLayers
-from tidemark.schemas import RAW_SCHEMA
+from tidemark.schemas import RAW_COLUMNS, RAW_SCHEMA
+from tidemark.session import exists
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.landing import MAX_BYTES_PER_BATCH, TRIGGER_SECONDS
 
@@ -57,24 +64,111 @@ def start_bronze_stream(
     return _trigger(writer, available_now, trigger_seconds).start()
 
 
+COUNTERS = {
+    "order_paid_count": "bigint",
+    "gross_revenue": "decimal(38,2)",
+    "created_order_count": "bigint",
+    "cancelled_order_count": "bigint",
+    "page_view_count": "bigint",
+    "add_to_cart_count": "bigint",
+    "checkout_started_count": "bigint",
+    "silver_rows": "bigint",
+}
+MINUTE_SCHEMA = "metric_minute timestamp_ntz, " + ", ".join(f"{name} {kind}" for name, kind in COUNTERS.items())
+
+
+def version_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Changes of silver when rows of ``batch`` meet the stored versions: each replaced
+    version with ``sign`` -1 and each new one with 1."""
+    version = version_struct()
+    both = stored.select(*RAW_COLUMNS, F.lit(True).alias("is_stored")).unionByName(batch.select(*RAW_COLUMNS, F.lit(False).alias("is_stored")))
+    latest = both.groupBy("event_id").agg(F.max(F.when(F.col("is_stored"), version)).alias("old"), F.max(version).alias("new"))
+    changed = latest.where(~F.col("old").eqNullSafe(F.col("new")))
+    signed = [F.struct(F.lit(sign).alias("sign"), F.col(name).alias("row")) for sign, name in ((-1, "old"), (1, "new"))]
+    changes = changed.select("event_id", F.inline(F.array(*signed))).where("row is not null")
+    return changes.select("sign", "event_id", "row.*").select("sign", *RAW_COLUMNS)
+
+
+def minute_changes(changes: DataFrame) -> DataFrame:
+    """What signed versions add to the counters of each event-time minute."""
+    kind, sign = F.col("event_type"), F.col("sign")
+
+    def count(event_type: str) -> Column:
+        return F.sum(F.when(kind == event_type, sign).otherwise(0))
+
+    found = {
+        "order_paid_count": count("order_paid"),
+        "gross_revenue": F.sum(F.when(kind == "order_paid", metrics.line_revenue() * sign).otherwise(0)),
+        "created_order_count": count("order_created"),
+        "cancelled_order_count": count("order_cancelled"),
+        "page_view_count": count("page_view"),
+        "add_to_cart_count": count("add_to_cart"),
+        "checkout_started_count": count("checkout_started"),
+        "silver_rows": F.sum(sign),
+    }
+    return changes.groupBy(minute_of("event_time").alias("metric_minute")).agg(
+        *[found[name].cast(kind).alias(name) for name, kind in COUNTERS.items()]
+    )
+
+
+VERSIONS_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("load_batch", T.LongType())])
+
+
+class StreamedLayers:
+    """Silver and the metric tables that a layer stream keeps current under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.versions_path, self.minutes_path = f"{root}/silver_versions", f"{root}/minute_changes"
+
+    def _stored_versions(self, ids: DataFrame, epoch: int) -> DataFrame:
+        """Versions of ``ids`` that earlier batches stored. The id column alone tells
+        which partitions hold any, and only these are read in full."""
+        if not exists(self.spark, self.versions_path):
+            return self.spark.createDataFrame([], VERSIONS_SCHEMA)
+        stored = self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path).where(F.col("load_batch") < epoch)
+        holding = stored.select("event_id", "load_batch").join(ids, "event_id", "left_semi").select("load_batch").distinct()
+        numbers = [row[0] for row in holding.collect()]  # of batches, not of rows
+        return stored.where(F.col("load_batch").isin(numbers)).join(ids, "event_id", "left_semi")
+
+    def apply(self, raw: DataFrame, epoch: int) -> None:
+        """Merge a micro-batch of raw rows into silver and the minute counters."""
+        batch = to_silver(to_bronze(raw)).persist()
+        changes = version_changes(self._stored_versions(batch.select("event_id"), epoch), batch).persist()
+        try:
+            added = changes.where("sign = 1").select(*RAW_COLUMNS)
+            for rows, path in ((added, self.versions_path), (minute_changes(changes), self.minutes_path)):
+                writer = rows.withColumn("load_batch", F.lit(epoch).cast("bigint")).write.mode("overwrite")
+                writer.option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(path)
+        finally:
+            changes.unpersist()
+            batch.unpersist()
+
+    def silver(self) -> DataFrame:
+        """The latest version of each event."""
+        return latest_per_key(self.spark.read.schema(RAW_SCHEMA).parquet(self.versions_path).select(*RAW_COLUMNS))
+
+    def gold(self) -> dict[str, DataFrame]:
+        """The three metric tables: the changes of each minute added up. Minutes whose
+        events have all moved elsewhere are left out."""
+        changes = self.spark.read.schema(MINUTE_SCHEMA).parquet(self.minutes_path)
+        minutes = changes.groupBy("metric_minute").agg(*[F.sum(name).cast(kind).alias(name) for name, kind in COUNTERS.items()])
+        return metrics.split_minute_metrics(minutes.where("silver_rows > 0"))
+
+
 def start_layer_stream(
     raw: DataFrame,
-    layers: IncrementalLayers,
+    layers: StreamedLayers,
     checkpoint_dir: str,
     available_now: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
 ) -> StreamingQuery:
     """Keep silver and the per-minute metrics current from a raw stream.
 
-    The micro-batch id is the merge epoch, so a batch replayed after a
-    failure re-applies idempotently.
+    ``checkpoint_dir`` belongs to ``layers`` alone, since it numbers their batches.
     """
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        layers.apply_batch(batch, epoch)
-
     writer = (
-        raw.writeStream.foreachBatch(merge)
+        raw.writeStream.foreachBatch(layers.apply)
         .option("checkpointLocation", checkpoint_dir)
         .queryName("layer_stream")
     )
