@@ -3,16 +3,14 @@
 Markup settles most of a page: text in an ``article`` or ``main`` element stays,
 text in menus, footers, forms and elements that are named as adverts, notices or
 comments goes. A form or a named element around most of the page is a wrapper
-and doesn't count. Text that stands elsewhere is open. For this, the pages of a host
-are read as one long stream of words and its suffix array is searched for runs of
-``RUN_WORDS`` words or more that half of its pages repeat. Those are boilerplate
-if they fill a block or are long, and are removed. Phrases, quotes and passages
-that fewer pages share are kept.
+and doesn't count, unless it is named as an advert or as comments. Text that stands
+elsewhere is open: runs of ``RUN_WORDS`` words or more that half of a host's pages
+repeat are boilerplate if they fill a block or are long, and are removed. Phrases,
+quotes and passages that fewer pages share are kept.
 
 Repeated text inside an article is never removed, since pages quote and copy one
-another. Suffixes matter only as far as ``RUN_WORDS`` words, and equal ones are
-neighbours in the array, so grouping them by a hash finds all repeats without one
-task having to hold or sort a host.
+another. No suffix array is built: the runs start with ``RUN_WORDS`` equal words, so
+grouping these by a hash finds all repeats without one task having to hold a host.
 """
 
 from __future__ import annotations
@@ -54,6 +52,13 @@ FRAME_NAMES = frozenset(
 )
 #: Those that also hold inside a wrapper, as readers' comments can be most of a page.
 COMMENT_NAMES = frozenset("comment comments disqus replies reply".split())
+#: Adverts aren't wrappers either, however long they are.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo promoted sponsor sponsored".split())
+#: Words that leave such a name its meaning, as in ad-slot. Others change it, as in share-price.
+PLACE_NAMES = frozenset(
+    "area bar block body bottom box card center column container content global group holder inner item items layout left link links "
+    "list main module outer page panel placeholder post posts rail region right row section site slot top unit user wrap wrapper".split()
+)
 #: Words that make a name tell of the layout around it, such as has-sidebar.
 LAYOUT_NAMES = frozenset("has no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -71,6 +76,7 @@ class PageReader(HTMLParser):
         #: Blocks as (text, whether it is main text, frames around it).
         self._read: list[tuple[str, bool, tuple[int, ...]]] = []
         self._frames = 0
+        self._paragraphs = 0  # open ones
         #: Open elements as (tag, whether text is dropped, whether it is main text,
         #: numbers of the forms and named elements around it, which may be wrappers).
         self._inside: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
@@ -89,18 +95,19 @@ class PageReader(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
-        if tag in _paragraph_ends and any(one[0] == "p" for one in self._inside[-8:]):
+        if tag in _paragraph_ends and self._paragraphs:
             self._close("p")
         _, dropped, main, frames = self._inside[-1]
         names = _frame_names(tag, attrs, main) if attrs else frozenset()
         dropped = dropped or tag in HIDDEN or tag in FRAME or tag == "header" and not main or bool(attrs) and _is_hidden(attrs)
-        dropped = dropped or not names.isdisjoint(COMMENT_NAMES)
+        dropped = dropped or not names.isdisjoint(COMMENT_NAMES | ADVERT_NAMES)
         if not dropped and (tag == "form" or names):
             self._frames += 1
             frames = (*frames, self._frames)
         if (dropped, frames) != (self._inside[-1][1], self._inside[-1][3]):
             self._end_block()
         self._inside.append((tag, dropped, main or tag in MAIN, frames))
+        self._paragraphs += tag == "p"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -112,6 +119,7 @@ class PageReader(HTMLParser):
                 inner, outer = self._inside[-1], self._inside[place - 1]
                 if (inner[1], inner[3]) != (outer[1], outer[3]):
                     self._end_block()
+                self._paragraphs -= sum(one[0] == "p" for one in self._inside[place:])
                 del self._inside[place:]
                 return
 
@@ -153,7 +161,8 @@ def _frame_names(tag: str, attrs: list[tuple[str, str | None]], main: bool) -> f
     """Words in an element's class or id that name it as no part of the text.
 
     The id of a heading, or of a section in main text, repeats its title, unless
-    it names readers' comments.
+    it names readers' comments. A name of several words counts if two of them say so, or
+    one does and the rest only tell its place.
     """
     if tag in MAIN or tag in ("body", "html"):
         return frozenset()
@@ -162,7 +171,12 @@ def _frame_names(tag: str, attrs: list[tuple[str, str | None]], main: bool) -> f
     if tag in HEADINGS or main and (tag == "section" or "section" in names):
         ids = [name for name in ids if name.lower() in COMMENT_NAMES and tag not in HEADINGS]
     parts = [{part.lower() for part in _name_parts.findall(name)} for name in names + ids]
-    return FRAME_NAMES.intersection(set().union(*(found for found in parts if LAYOUT_NAMES.isdisjoint(found))))
+    telling = (
+        found & FRAME_NAMES
+        for found in parts
+        if LAYOUT_NAMES.isdisjoint(found) and (len(found & FRAME_NAMES) > 1 or found <= FRAME_NAMES | PLACE_NAMES)
+    )
+    return frozenset().union(*telling)
 
 
 def page_blocks(html: str) -> list[tuple[str, bool]]:
