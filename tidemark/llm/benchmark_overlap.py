@@ -161,11 +161,8 @@ class Benchmark:
         return hit, found
 
 
-def without_hits(texts: Texts, words: Words, hit: np.ndarray, benchmark: Benchmark) -> dict[int, str]:
-    """Texts that had hits, without the words from each hit's first to its last.
-
-    What then stands side by side is searched again, until nothing is found.
-    """
+def _cut(texts: Texts, words: Words, hit: np.ndarray) -> dict[int, str]:
+    """Texts that have hits, without the words from each hit's first to its last."""
     left, raw = {}, texts.data.tobytes()
     for text in np.unique(words.text[hit]).tolist():
         own = slice(*np.searchsorted(words.text, (text, text + 1)))
@@ -174,12 +171,23 @@ def without_hits(texts: Texts, words: Words, hit: np.ndarray, benchmark: Benchma
         ends = words.end[own][np.flatnonzero(flags[1:-1] & ~flags[2:])].tolist()
         edges = zip([int(texts.starts[text]), *ends], [*begins, int(texts.starts[text + 1])])
         left[text] = b"".join(raw[a:b] for a, b in edges).decode()
-    if left:
-        order = list(left)
-        for group in text_groups(pa.array([left[text] for text in order], pa.string())):
-            again = find_words(group, separators=NOT_ALPHANUMERIC)
-            rest = without_hits(group, again, benchmark.find(again)[0], benchmark)
-            left.update({order[group.first + i]: text for i, text in rest.items()})
+    return left
+
+
+def without_hits(texts: Texts, words: Words, hit: np.ndarray, benchmark: Benchmark) -> dict[int, str]:
+    """Texts that had hits, without them.
+
+    What then stands side by side is searched again, until nothing is found.
+    """
+    left = _cut(texts, words, hit)
+    changed = left
+    while changed:
+        order, again = list(changed), {}
+        for group in text_groups(pa.array(list(changed.values()), pa.string())):
+            found = find_words(group, separators=NOT_ALPHANUMERIC)
+            again.update({order[group.first + i]: text for i, text in _cut(group, found, benchmark.find(found)[0]).items()})
+        left.update(again)
+        changed = again
     return left
 
 
