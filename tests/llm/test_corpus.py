@@ -217,6 +217,22 @@ def test_benchmark_passages_are_found_and_removed(spark):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {0: own, 1: own + ". End.", 4: "", 5: None}
 
 
+def test_passages_that_close_up_again_and_again_are_removed(spark):
+    """Each removal brings the next passage together."""
+    items = spark.createDataFrame([(1, "alpha beta")], "item_id long, text string")
+    documents = spark.createDataFrame([(0, "alpha " * 1200 + "beta " * 1200 + "and other words that stay " * 600)], "doc_id long, text string")
+    (found,) = benchmark_overlap.match_benchmark(documents, items).collect()
+    assert found["clean_text"].split() == "and other words that stay".split() * 600
+
+
+def test_sharding_and_copies_with_odd_tables(spark):
+    documents = texts_frame(spark, ["one two three four five six"] * 3 + ["seven", None])
+    assert sharding.shard_listing(documents.limit(0), f"{work_dir(spark, 'test-shards')}/none").collect() == []
+    named = documents.withColumns({name: F.lit(7) for name in ("bits", "first_id", "text_key")})
+    kept = shingle_join.one_of_each_group(named)
+    assert kept.columns == named.columns and sorted(row["doc_id"] for row in kept.collect()) == [0, 3, 4]
+
+
 def test_page_text_keeps_articles_and_drops_repeated_frames(spark):
     frame = "Welcome to our little site about gardens and more"
     page = "<body><div>{frame}</div><div>Only this page says {n} about roses and {n} tulips</div></body>"
@@ -261,6 +277,9 @@ def test_page_text_keeps_what_articles_share(spark):
         ("<article>Long text<div class='ad'>Buy this now, it is cheap</div></article>", ["Long text"]),
         ("<main><div class='sidebar-layout'><article>Long text</article></div></main>", ["Long text"]),
         ("<main>Text<section id='comments'>A longer comment</section></main>", ["Text"]),
+        ("<p class='ad'>Buy" + "<b>" * 9 + "now<p>Long text", ["Long text"]),
+        ("<div>Text</div><div class='ad'>A much longer advert than the text</div>", ["Text"]),
+        ("<article>Text <p class='share-price'>Up by 3</p><p class='ad-slot'>Buy</p><p class='newsletter-signup-2'>Mail</p></article>", ["Text", "Up by 3"]),
     ],
 )
 def test_wrappers_keep_their_text(html, want):

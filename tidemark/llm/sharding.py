@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.session import checkpoint_root
 
@@ -104,8 +105,11 @@ def shard_listing(documents: DataFrame, path: str, shards: int = SHARDS) -> Data
     """Write the documents as shards to ``path`` and list what was written there:
     size and checksum of each text, its shard and slot, and the shard it would
     have if there were one more."""
-    write_shards(documents.select("doc_id", "text"), path, shards=shards)
-    return documents.sparkSession.read.parquet(path).select(
+    documents = documents.select("doc_id", "text")
+    write_shards(documents, path, shards=shards)
+    # Without documents there is no file to read the columns from.
+    written = T.StructType([*documents.schema, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
+    return documents.sparkSession.read.schema(written).parquet(path).select(
         "doc_id",
         text_bytes("text").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),

@@ -302,9 +302,10 @@ def one_of_each_group(documents: DataFrame, width: int = WIDTH, percent: int = P
     counted = groups.groupBy("doc_id", "text_key").agg(F.max("is_first").alias("is_first"), F.count("*").alias("rows"))
     settled = "is_first and rows = 1"
     firsts = counted.where("is_first").select(F.col("doc_id").alias("first_id"), "text_key")
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_key"))
+    # The documents can have columns of these names too.
+    is_first = F.col("doc_id").eqNullSafe(firsts["first_id"]) & (F.xxhash64("text") == firsts["text_key"])
     bits = _key_bits(counted.where(f"not ({settled})"))
-    has_bits = _bits(F.xxhash64("text")) == F.col("bits")
+    has_bits = _bits(F.xxhash64("text")) == bits["bits"]
     # Only texts that begin like the key of a copy have to meet the list of those that stay.
     unsettled = documents.join(F.broadcast(bits), has_bits, "left_semi")
     kept = unsettled.join(firsts, is_first, "left_semi").dropDuplicates(["doc_id", "text"])
