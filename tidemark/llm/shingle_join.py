@@ -39,6 +39,8 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.words import U64, find_words, mix, shingles, text_groups
 from tidemark.session import checkpoint_root
 
+#: Bytes of text whose shingles are made at once; a worker keeps the memory that this takes.
+GROUP_BYTES = 500_000
 WIDTH = 5
 PERCENT = 80
 #: Shingles that a block of a large group has in its tree, and in its searches.
@@ -54,7 +56,7 @@ def _sets(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray
     The key is a sum over the set, so equal sets have equal keys; the key of an
     empty set is 0.
     """
-    for group in text_groups(column):
+    for group in text_groups(column, GROUP_BYTES):
         hashes, text = shingles(find_words(group), len(group), width)
         size = np.bincount(text, minlength=len(group))
         sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(hashes ^ U64(WIDTH)))])
