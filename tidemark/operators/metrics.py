@@ -63,6 +63,26 @@ def revenue_per_minute(silver: DataFrame) -> DataFrame:
     )
 
 
+def revenue_breakdown(silver: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Paid events and revenue for every subset of ``columns`` and combination of
+    their values.
+
+    ``grouped_by`` names the subset ('total' for the empty one), since NULL in a column
+    can also be one of its values. The full combinations are summed first, and only
+    these sums are repeated for the subsets.
+    """
+    paid = silver.where(F.col("event_type") == "order_paid")
+    finest = paid.groupBy(*columns).agg(F.count(F.lit(1)).alias("events"), F.sum(line_revenue()).alias("revenue"))
+    subset = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in columns])
+    sums = finest.cube(*columns).agg(
+        subset.alias("subset"),
+        F.sum("events").alias("paid_event_count"),
+        F.sum("revenue").cast("decimal(38,2)").alias("gross_revenue"),
+    )
+    named = F.when(F.col("subset") == "", "total").otherwise(F.col("subset")).alias("grouped_by")
+    return sums.where(F.col("paid_event_count") > 0).select(named, *columns, "paid_event_count", "gross_revenue")
+
+
 def cancellation_rate(silver: DataFrame) -> DataFrame:
     orders = silver.where(F.col("event_type").isin("order_created", "order_cancelled"))
     counts = orders.groupBy(minute_of("event_time").alias("metric_minute")).agg(

@@ -18,7 +18,7 @@ from tidemark.operators.dedup import tied_versions as tied_versions_of
 from tidemark.operators.dedup import silver_ids, to_silver, version_struct
 from tidemark.operators.normalize import to_bronze
 from tidemark.plans.incremental import restated_minutes as restated_after_cutoff
-from tidemark.session import use_utc
+from tidemark.session import use_utc, work_dir
 from tidemark.sources.tables import read_raw
 
 
@@ -52,6 +52,13 @@ def gold_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.conversion_funnel(silver_events(spark, tables_dir))
 
 
+def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by traffic source, payment method and voucher, with all subtotals."""
+    paid = silver_events(spark, tables_dir).where(F.col("event_type") == "order_paid")
+    vouchers = evolution.with_payload_text(paid, "voucher_code")
+    return metrics.revenue_breakdown(vouchers, ("source", "payment_method", "voucher_code"))
+
+
 def latest_revenue_minutes(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return metrics.latest_minutes(gold_revenue_per_minute(spark, tables_dir), n)
 
@@ -186,3 +193,21 @@ def restated_minutes(spark: SparkSession, tables_dir: str, cutoff=None) -> DataF
 def ingest_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late and early event times per ingest minute."""
     return quality.ingest_lag_summary(_bronze(spark, tables_dir))
+
+
+def promote_payload_fields(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the raw table with a typed column for every payload field that has none;
+    returns these fields with their types and how they are filled.
+
+    The widened table goes to ``target`` and the returned report to ``<target>_fields``,
+    by default in a fresh folder.
+    """
+    target = target or f"{work_dir(spark, 'promoted')}/raw_events"
+    exact = spark.newSession()  # a field may differ from a column only in case
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    use_utc(exact)
+    raw = read_raw(exact, tables_dir)
+    types = {row["field"]: row["column_type"] for row in evolution.new_field_types(raw).orderBy("field").collect()}
+    evolution.widened(raw, types).write.parquet(target)
+    evolution.filled_fields(exact.read.parquet(target), types).write.parquet(f"{target}_fields")
+    return spark.read.parquet(f"{target}_fields")
