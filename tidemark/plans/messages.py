@@ -9,9 +9,10 @@ that break the contract.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import contract, ingest, publish
-from tidemark.schemas import LANDED_WITH_IDS_SCHEMA
+from tidemark.schemas import LANDED_WITH_IDS_SCHEMA, TOPIC_SCHEMA
 from tidemark.session import use_utc, work_dir
 from tidemark.sources.tables import read_outgoing, read_topic
 
@@ -99,6 +100,34 @@ def publish_messages(
     return spark.read.schema(messages.schema).parquet(target)
 
 
+def append_to_topic(
+    events: DataFrame, topic_path: str, topic: str = "shop_events", schema_id: int = 1, schema_version: int = 1
+) -> DataFrame:
+    """Publish events to the stored topic at ``topic_path``, each message at the next free
+    offset of its partition; returns the messages appended.
+
+    Equal keys share a partition, in which messages follow the ingest time of their
+    events. A topic without messages gets the partition 0. Events that break the contract
+    go to ``<topic_path>_quarantine``. The messages are added in one commit, so a run that
+    fails before it has added none. Only one run may append at a time.
+    """
+    spark = events.sparkSession
+    use_utc(spark)
+    stored = spark.read.schema(TOPIC_SCHEMA).parquet(topic_path)
+    ends = stored.groupBy("topic_partition").agg((F.max("msg_offset") + 1).alias("next")).collect()  # a row a partition
+    next_offsets = {row["topic_partition"]: row["next"] for row in ends} or {0: 0}
+
+    placed = publish.publish_messages(events, schema_id, schema_version, keep=("ingested_at",))
+    placed = publish.in_topic_order(placed, sorted(next_offsets), "ingested_at")
+    folder = f"{work_dir(spark, 'append-to-topic')}/messages"
+    placed.write.parquet(folder)
+    appended = publish.with_offsets(spark.read.schema(placed.schema).parquet(folder), next_offsets)
+    contract.publish_rejects(events).write.mode("append").parquet(f"{topic_path}_quarantine")
+    sent = appended.withColumns({"topic": F.lit(topic), "broker_time": F.localtimestamp()})
+    sent.select(*TOPIC_SCHEMA.names).write.mode("append").parquet(topic_path)
+    return appended.select("topic_partition", "msg_offset", "msg_key", "msg_value")
+
+
 def publish_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return contract.publish_rejects(read_outgoing(spark, tables_dir))
