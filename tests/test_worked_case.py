@@ -171,14 +171,13 @@ def test_backfill_exports_every_row_once(spark, landed):
     assert windows == [(m("04:00"), 13), (m("04:05"), 1)]
 
 
-def test_snapshots_read_the_table_as_of_each_window(spark, landed):
+def test_every_exported_window_is_listed_with_its_rows(spark, landed):
     bronze = to_bronze(landed[0])
-    folder = work_dir(spark, "test-snapshots")
+    folder = work_dir(spark, "test-window-counts")
     job.run_backfill(spark, bronze, f"{folder}/t", f"{folder}/l", windows_per_commit=1)
-    table = job.LakehouseTable(spark, f"{folder}/t")
-    snapshots = [(r["snapshot_id"], r["added_rows"], r["total_rows"]) for r in table.snapshots().orderBy("snapshot_id").collect()]
-    assert snapshots == [(1, 13, 13), (2, 1, 14)]
-    assert table.as_of_snapshot(1).count() == 13 and table.as_of_snapshot(2).count() == 14
+    found = job.LakehouseTable(spark, f"{folder}/t").window_counts().orderBy("window_start").collect()
+    assert [(row["window_start"], row["row_count"]) for row in found] == [(m("04:00"), 13), (m("04:05"), 1)]
+    assert all(row["window_start"] <= row["first_ingested_at"] <= row["last_ingested_at"] for row in found)
 
 
 def test_failed_write_is_noted_and_keeps_the_checkpoint(spark, landed):

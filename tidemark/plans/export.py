@@ -17,9 +17,8 @@ bounds and the row count (counted during the write with ``observe``) reach
 the driver; the rows move from the Parquet scan to the target files on the
 executors, with the window bounds pushed into the scan.
 
-The target is a Parquet folder partitioned by ``window_start``; a snapshot
-history (``<target>/_snapshots``) gains one entry per non-empty window, so
-readers can list and read the table as of any committed window.
+The target is a Parquet folder partitioned by ``window_start``, so the rows of a
+window can be read and counted on their own.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,14 +40,6 @@ from tidemark.session import exists, use_utc, work_dir
 from tidemark.sources.tables import read_checkpoint_log, read_raw
 
 TARGET_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("window_start", T.TimestampNTZType())])
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("added_rows", T.LongType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
 
 
 class SchemaDriftError(RuntimeError):
@@ -186,34 +177,13 @@ class LakehouseTable:
         )
         return int(observed.get.get("rows", 0))
 
-    def snapshots(self) -> DataFrame:
-        """One entry per committed non-empty window, numbered in commit order,
-        with the table's total rows as of that snapshot."""
-        log = _read_or_empty(self.spark, f"{self.path}/_snapshots", SNAPSHOT_SCHEMA)
-        latest = log.groupBy("window_start").agg(
-            F.max_by(F.struct("window_end", "added_rows", "committed_at"), "committed_at").alias("s")
+    def window_counts(self) -> DataFrame:
+        """Each window that holds rows, with their number and the span of their ingest times."""
+        return self.read().groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
         )
-        flat = latest.select("window_start", "s.window_end", "s.added_rows", "s.committed_at")
-        order = Window.orderBy("window_start")
-        return flat.select(
-            F.row_number().over(order).cast("bigint").alias("snapshot_id"),
-            "window_start",
-            "window_end",
-            "added_rows",
-            F.sum("added_rows").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("total_rows"),
-            "committed_at",
-        )
-
-    def record_snapshots(self, entries: DataFrame) -> None:
-        entries.select(*SNAPSHOT_SCHEMA.names).write.mode("append").parquet(f"{self.path}/_snapshots")
-
-    def as_of_snapshot(self, snapshot_id: int) -> DataFrame:
-        """The table as it was after snapshot ``snapshot_id``: the partitions
-        of every window committed up to it (partition pruning)."""
-        upto = self.snapshots().where(F.col("snapshot_id") <= snapshot_id).agg(F.max("window_start")).collect()[0][0]
-        if upto is None:
-            return self.read().limit(0)
-        return self.read().where(F.col("window_start") <= ops.ts_literal(upto))
 
 
 def first_window(bronze: DataFrame, width: timedelta, as_of: datetime | None) -> tuple[datetime, datetime]:
@@ -277,10 +247,6 @@ def run_export(
         rows = ops.window_rows(bronze, start, end).withColumn("window_start", ops.ts_literal(start))
         count = table.write_windows(rows)
         stamp = as_of or _now()
-        if count > 0:
-            table.record_snapshots(
-                spark.createDataFrame([(start, end, count, stamp)], SNAPSHOT_SCHEMA)
-            )
         log.append([(key, start, end, "SUCCESS", count, stamp)])
         return ExportResult("SUCCESS", start, end, count, 0)
     except SchemaDriftError as drift:
@@ -380,14 +346,6 @@ def run_backfill(
             "row_count",
             ops.ts_literal(stamp).alias("updated_at"),
         )
-        table.record_snapshots(
-            per_window.where(F.col("row_count") > 0).select(
-                "window_start",
-                "window_end",
-                F.col("row_count").alias("added_rows"),
-                ops.ts_literal(stamp).alias("committed_at"),
-            )
-        )
         log.append_frame(records)
         results.append(ExportResult("SUCCESS", lo, hi, None, 0))
     return results
@@ -491,8 +449,7 @@ def export_backfill(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 def lakehouse_snapshots(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Backfill the lakehouse table and list its snapshots: one per
-    non-empty window, with the rows it added and the table's total."""
+    """Backfill the lakehouse table and list what it stores for each window with rows."""
     if target is None:
         folder = work_dir(spark, "lakehouse-snapshots")
         target = f"{folder}/lakehouse_raw_events"
@@ -500,7 +457,7 @@ def lakehouse_snapshots(spark: SparkSession, tables_dir: str, target: str | None
     else:
         log_path = f"{target}_checkpoint_log"
     run_backfill(spark, _bronze(spark, tables_dir), target, log_path)
-    return LakehouseTable(spark, target).snapshots()
+    return LakehouseTable(spark, target).window_counts()
 
 
 def main(argv: list[str] | None = None) -> int:
