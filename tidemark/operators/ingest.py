@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import field_texts, is_json_object, parse_variant, with_variant_kinds
-from tidemark.functions.time import parse_iso_utc
+from tidemark.functions.time import format_iso_z, parse_iso_utc
 from tidemark.schemas import RAW_COLUMNS, TEXT_LIMITS
 
 # Fields a message must carry (non-null) to land.
@@ -102,6 +102,23 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
+def mended(messages: DataFrame) -> DataFrame:
+    """Repair two faults in ``msg_value``: one byte-order mark at its start is dropped,
+    and an absent or null ``ingested_at`` becomes ``broker_time``, cut to the second.
+
+    The time is added behind the object's other fields, where it holds over a null
+    before it; all else in the text stays as it is.
+    """
+    text = F.regexp_replace("msg_value", r"^\x{FEFF}", "")
+    staged = messages.withColumn("msg_value", text)
+    staged = staged.withColumn("_untimed", field_texts("msg_value", ("ingested_at",))["ingested_at"].isNull())
+    staged = staged.withColumn("_untimed", F.col("_untimed") & is_json_object("msg_value", parse_variant("msg_value")))
+    field = F.concat(F.lit('"ingested_at":"'), format_iso_z(F.col("broker_time")), F.lit('"}'))
+    body = F.regexp_replace("msg_value", r"\}\s*\z", "")
+    timed = F.concat(body, F.when(body.rlike(r"^\s*\{\s*\z"), "").otherwise(","), field)
+    return staged.withColumn("msg_value", F.when(F.col("_untimed") & F.col("broker_time").isNotNull(), timed).otherwise(F.col("msg_value"))).drop("_untimed")
+
+
 def outcomes(classified: DataFrame) -> DataFrame:
     """What the landed and the refused rows need, without the parsed message.
 

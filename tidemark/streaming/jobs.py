@@ -92,6 +92,13 @@ def scheduled_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic, then mend its quarantined messages and load those too; returns
+    what became of each."""
+    _, *paths = _drain_topic(spark, table_path(tables_dir, "topic_messages"))
+    return landing.replay_quarantine(read_topic(spark, tables_dir), *paths)
+
+
 def publish_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the outgoing events to a new topic and load it; returns the raw table."""
     topic = f"{work_dir(spark, 'publish-to-raw')}/messages"

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import ingest
 from tidemark.schemas import LANDED_WITH_IDS_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA
-from tidemark.session import checkpoint_root, exists
+from tidemark.session import checkpoint_root, exists, work_dir
 from tidemark.sources.tables import stream_table
 
 # Micro-batch limits of the load: seconds between triggers, messages per
@@ -75,6 +75,8 @@ def topic_from_kafka(
 
 
 RANGE_SCHEMA = "topic_partition int, first_offset bigint, next_offset bigint, number bigint"
+#: The ``load_id`` of raw rows that come from mended messages.
+REPLAY_ID = "replay"
 LOAD_FIELDS = [T.StructField("load_id", T.StringType()), T.StructField("load_batch", T.LongType())]
 LANDED_SCHEMA = T.StructType(LANDED_WITH_IDS_SCHEMA.fields + LOAD_FIELDS)
 QUARANTINED_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields + LOAD_FIELDS)
@@ -92,8 +94,14 @@ def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(raw_path).select(*RAW_SCHEMA.names)
 
 
-def read_quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINED_SCHEMA).parquet(quarantine_path).select(*QUARANTINE_SCHEMA.names)
+def read_quarantined(spark: SparkSession, quarantine_path: str, raw_path: str | None = None) -> DataFrame:
+    """The quarantine table; given the raw table too, without the messages that
+    :func:`replay_quarantine` has loaded into it."""
+    refused = spark.read.schema(QUARANTINED_SCHEMA).parquet(quarantine_path).select(*QUARANTINE_SCHEMA.names)
+    if raw_path is None:
+        return refused
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(raw_path)
+    return refused.join(landed.where(F.col("load_id") == REPLAY_ID).select(*ingest.MESSAGE_ID), ingest.MESSAGE_ID, "left_anti")
 
 
 @dataclass
@@ -236,6 +244,34 @@ def start_limited_load(
     return TopicLoad(writer.trigger(availableNow=True).start(), raw_path)
 
 
+def replay_quarantine(topic: DataFrame, raw_path: str, quarantine_path: str) -> DataFrame:
+    """Mend quarantined messages and load those that are accepted then; returns what
+    became of each.
+
+    ``topic`` is an ordinary read of the topic, for the time at which messages arrived.
+    A message leaves the quarantine by having its row in the raw table, so one commit
+    does both: a run that is cut off can be repeated, and another run loads nothing
+    anew. Kept messages stay as they were sent. One replay may run at a time.
+    """
+    spark = topic.sparkSession
+    waiting = read_quarantined(spark, quarantine_path, raw_path).withColumnRenamed("reject_reason", "first_reason")
+    arrived = topic.select(*ingest.MESSAGE_ID, "broker_time")
+    classified = ingest.classify(ingest.mended(waiting.join(arrived, ingest.MESSAGE_ID, "left")))
+    folder = f"{work_dir(spark, 'replay')}/messages"
+    classified.select(*ingest.MESSAGE_ID, "first_reason", "reject_reason", *[f"_typed_{n}" for n in RAW_SCHEMA.names]).write.parquet(folder)
+    judged = spark.read.parquet(folder)
+    loaded = ingest.landed_rows(judged).withColumns({"load_id": F.lit(REPLAY_ID), "load_batch": F.lit(0).cast("bigint")})
+    loaded.write.mode("append").partitionBy("load_id", "load_batch").parquet(raw_path)
+    accepted = F.col("reject_reason").isNull()
+    return judged.select(
+        *ingest.MESSAGE_ID,
+        F.col("first_reason").alias("reject_reason"),
+        F.when(accepted, "loaded").otherwise("kept").alias("outcome"),
+        F.col("reject_reason").alias("new_reason"),
+        *[F.when(accepted, F.col(f"_typed_{name}")).alias(name) for name in ("event_id", "event_time", "ingested_at")],
+    )
+
+
 def read_batch_log(spark: SparkSession, raw_path: str) -> DataFrame:
     """What each micro-batch took from each topic partition."""
     return spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{raw_path}_batches")
