@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import minute_of
+from tidemark.operators.dedup import version_order
 
 FUNNEL_COLUMNS = [
     "metric_minute",
@@ -83,6 +84,45 @@ def revenue_breakdown(silver: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return sums.where(F.col("paid_event_count") > 0).select(named, *columns, "paid_event_count", "gross_revenue")
 
 
+def revenue_revisions(bronze: DataFrame) -> DataFrame:
+    """Every value that each revenue minute has had, by the minute ``as_of`` which it had
+    changed; NULL once its last paid event is gone.
+
+    A version that arrives in a later minute always replaces earlier ones of its event.
+    So the best version of each event and minute of arrival is found first, and each adds
+    its revenue and takes back that of the one before it. Rows without a time of arrival
+    never count. What is kept in order is at most a row for each minute of arrival, for
+    an event as for a metric minute.
+    """
+    known = bronze.dropna(subset=["event_id", "event_time", "ingested_at"]).withColumn("arrived", minute_of("ingested_at"))
+    best = Window.partitionBy("event_id", "arrived").orderBy(*version_order())
+    paid = F.col("event_type") == "order_paid"
+    versions = known.withColumn("place", F.row_number().over(best)).where("place = 1").select(
+        "event_id",
+        (F.col("arrived") + F.expr("INTERVAL 1 MINUTE")).alias("as_of"),
+        F.when(paid, minute_of("event_time")).alias("metric_minute"),
+        F.when(paid, line_revenue()).alias("revenue"),
+    )
+    before = F.lag(F.struct("metric_minute", "revenue")).over(Window.partitionBy("event_id").orderBy("as_of"))
+    replaced = versions.withColumn("before", before)
+    change = F.array(
+        F.struct("metric_minute", F.lit(1).alias("events"), "revenue"),
+        F.struct(F.col("before.metric_minute"), F.lit(-1).alias("events"), (-F.col("before.revenue")).alias("revenue")),
+    )
+    changes = replaced.select("as_of", F.inline(change)).where(F.col("metric_minute").isNotNull())
+    sums = changes.groupBy("metric_minute", "as_of").agg(F.sum("events").alias("events"), F.sum("revenue").alias("revenue"))
+    in_order = Window.partitionBy("metric_minute").orderBy("as_of")
+    figures = sums.where("events <> 0 or revenue <> 0").select(
+        "metric_minute",
+        "as_of",
+        F.row_number().over(in_order).cast("bigint").alias("revision"),
+        F.sum("events").over(in_order).alias("paid_event_count"),
+        F.sum("revenue").over(in_order).cast("decimal(38,2)").alias("gross_revenue"),
+    )
+    present = F.col("paid_event_count") > 0
+    return figures.withColumns({name: F.when(present, F.col(name)) for name in ("gross_revenue", "paid_event_count")})
+
+
 def cancellation_rate(silver: DataFrame) -> DataFrame:
     orders = silver.where(F.col("event_type").isin("order_created", "order_cancelled"))
     counts = orders.groupBy(minute_of("event_time").alias("metric_minute")).agg(

@@ -59,6 +59,11 @@ def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.revenue_breakdown(vouchers, ("source", "payment_method", "voucher_code"))
 
 
+def revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each revenue minute has had as events arrived."""
+    return metrics.revenue_revisions(_bronze(spark, tables_dir))
+
+
 def latest_revenue_minutes(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return metrics.latest_minutes(gold_revenue_per_minute(spark, tables_dir), n)
 
