@@ -255,6 +255,9 @@ def similar_documents(documents: DataFrame, width: int = WIDTH, percent: int = P
     sizes = set_sizes(texts, width).checkpoint()
     spare = 100 - percent
     lowest = set_shingles(texts, width, spare + spare // 2).select("set_key", F.explode("shingles").alias("shingle"))
+    # 48 bits of a shingle do here: should two shingles become one, they only seem shared,
+    # which keeps a set in. The cleared bits take no room when the rows are shuffled.
+    lowest = lowest.withColumn("shingle", F.col("shingle").bitwiseAND(F.lit(-1 << 16)))
     owners = lowest.groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
     alone = owners.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("alone"))
     distinct = sizes.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("text_key").alias("text_key"))
