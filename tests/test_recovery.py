@@ -13,7 +13,7 @@ from tidemark.functions.json import field_texts, is_json_object, parse_variant
 from tidemark.operators.normalize import to_bronze
 from tidemark.plans import export, messages
 from tidemark.session import use_utc, work_dir
-from tidemark.streaming import jobs, landing
+from tidemark.streaming import jobs, landing, layers as streamed
 from tidemark.streaming.layers import StreamedLayers
 
 T0 = datetime(2026, 5, 4, 10, 0)
@@ -134,3 +134,15 @@ def test_repeated_batch_changes_nothing(spark):
         revenue = layers.gold()["gold_revenue_per_minute"].orderBy("metric_minute").collect()
         assert [(row["metric_minute"], row["paid_event_count"]) for row in revenue] == [(T0 + timedelta(minutes=at), 1) for at in (1, 5)]
         assert layers.gold()["gold_conversion_funnel"].count() == 2 and layers.silver().count() == 2
+
+
+def test_ids_of_a_batch_are_not_sent_to_every_task(spark, monkeypatch):
+    stored = to_bronze(raw_frame(spark, [paid(i, 60 * i) for i in range(6)])).selectExpr("*", "cast(right(event_id, 1) as bigint) div 2 as load_batch")
+    batch = to_bronze(raw_frame(spark, [paid(i, 900) for i in (2, 3, 5, 8)]))
+    known = streamed.known_ids(stored, batch)
+    for limit, joins in ((0, "ShuffledHashJoin"), (3, "BroadcastHashJoin")):
+        monkeypatch.setattr(streamed, "MAX_SENT_IDS", limit)
+        found = streamed.versions_of(stored, known)
+        assert sorted(row["event_id"] for row in found.collect()) == ["e2", "e3", "e5"]
+        assert joins in found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in known._jdf.queryExecution().executedPlan().toString()
