@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from table_rows import spark_rows
 
 from tidemark.plans import messages
@@ -54,6 +55,21 @@ def test_no_batch_takes_more_than_allowed_also_after_a_stop(spark):
         landing.plan_ranges(topic, f"{folder}/other", 3)
 
 
+def test_every_batch_of_a_single_file_is_spread_over_tasks(spark, monkeypatch):
+    folder = work_dir(spark, "test-spread")
+    made_up_topic(spark, [60]).coalesce(1).write.parquet(f"{folder}/topic")
+    land, tasks = landing.land_batch, []
+
+    def counted(batch, *args):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+        land(batch, *args)
+
+    monkeypatch.setattr(landing, "land_batch", counted)
+    paths = f"{folder}/raw", f"{folder}/refused", f"{folder}/checkpoint"
+    landing.start_limited_load(spark.read.parquet(f"{folder}/topic"), *paths, max_messages=31).wait()
+    assert len(tasks) == 2 and min(tasks) > 1
+
+
 def test_log_of_the_whole_topic(spark, tables_small):
     log = jobs.stream_batch_log(spark, tables_small, 40).collect()
     refused = messages.ingest_rejects(spark, tables_small).count()

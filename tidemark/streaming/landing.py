@@ -237,7 +237,9 @@ def start_limited_load(
         near = topic.where(F.col("msg_offset").between(low, high))  # reaches the scan
         # The ranges have a row for each partition of the topic.
         batch = near.join(F.broadcast(ranges), "topic_partition").where("msg_offset >= first_offset and msg_offset < next_offset")
-        land_batch(batch.select(*topic.columns), epoch, raw_path, quarantine_path, load_id)
+        # Neighbouring offsets often lie in one file, which a single task would parse alone.
+        spread = batch.select(*topic.columns).repartition(spark.sparkContext.defaultParallelism, "msg_offset")
+        land_batch(spread, epoch, raw_path, quarantine_path, load_id)
 
     ranges = spark.readStream.schema(RANGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
     writer = ranges.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir).queryName(name)
