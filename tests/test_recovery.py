@@ -146,3 +146,13 @@ def test_ids_of_a_batch_are_not_sent_to_every_task(spark, monkeypatch):
         assert sorted(row["event_id"] for row in found.collect()) == ["e2", "e3", "e5"]
         assert joins in found._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in known._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_batches_take_few_tasks_and_files(spark):
+    folder = work_dir(spark, "test-batches")
+    raw_frame(spark, [paid(i, 60 * i) for i in range(100)]).repartition(2).write.parquet(f"{folder}/landing")
+    layers = StreamedLayers(spark, folder)
+    landed = streamed.raw_from_files(spark, f"{folder}/landing", max_files=1)
+    streamed.start_layer_stream(landed, layers, f"{folder}/_checkpoint", available_now=True).awaitTermination()
+    assert len(spark.read.parquet(layers.versions_path).inputFiles()) == 2
+    assert layers.silver().count() == 100
