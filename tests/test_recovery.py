@@ -156,3 +156,18 @@ def test_small_batches_take_few_tasks_and_files(spark):
     streamed.start_layer_stream(landed, layers, f"{folder}/_checkpoint", available_now=True).awaitTermination()
     assert len(spark.read.parquet(layers.versions_path).inputFiles()) == 2
     assert layers.silver().count() == 100
+
+
+def test_tasks_that_list_stored_batches_stay_few(spark):
+    layers = StreamedLayers(spark, work_dir(spark, "test-listing"))
+    stored = raw_frame(spark, [paid(i, 60 * i) for i in range(40)]).selectExpr("*", "cast(substring(event_id, 2) as bigint) as load_batch")
+    stored.coalesce(1).write.partitionBy("load_batch").parquet(layers.versions_path)
+    spark.sparkContext.setJobGroup("test-listing", "a batch that follows 40 others")
+    try:
+        layers.apply(raw_frame(spark, [paid(3, 9000), paid(99, 0)]), 40)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs_run = spark.sparkContext.statusTracker()
+    stages = [stage for job in jobs_run.getJobIdsForGroup("test-listing") for stage in jobs_run.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(jobs_run.getStageInfo, stages) if info) < 20
+    assert layers.silver().count() == 41
