@@ -148,6 +148,21 @@ def test_ids_of_a_batch_are_not_sent_to_every_task(spark, monkeypatch):
     assert "Broadcast" not in known._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_ids_keep_other_stored_versions_from_being_shuffled(spark, monkeypatch):
+    stored_at = f"{work_dir(spark, 'test-filter')}/versions"
+    rows = to_bronze(raw_frame(spark, [paid(i, 60 * i) for i in range(500)]))
+    rows.selectExpr("*", "cast(substring(event_id, 2) as bigint) div 250 as load_batch").write.parquet(stored_at)
+    stored, batch = spark.read.parquet(stored_at), to_bronze(raw_frame(spark, [paid(i, 90000) for i in (2, 3, 400, 800)]))
+    monkeypatch.setattr(streamed, "MAX_SENT_IDS", 0)
+    with streamed.batch_settings(spark):
+        known = streamed.known_ids(stored, batch).persist()
+        found = streamed.versions_of(stored, known)
+        assert sorted(row["event_id"] for row in found.collect()) == ["e2", "e3", "e400"]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        known.unpersist()
+    assert "might_contain" in plan and "Broadcast" not in plan
+
+
 def test_small_batches_take_few_tasks_and_files(spark):
     folder = work_dir(spark, "test-batches")
     raw_frame(spark, [paid(i, 60 * i) for i in range(100)]).repartition(2).write.parquet(f"{folder}/landing")
